@@ -1,0 +1,2 @@
+-- Every non-null feed line.
+SELECT line AS value FROM text_lines WHERE line IS NOT NULL
