@@ -132,7 +132,8 @@ def latest_by_key(spark: SparkSession, target: str, keys: Sequence[str]) -> Data
     rows = _batches(spark, target)
     values = [c for c in rows.columns if c not in (*keys, "batch_id")]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    order = [c for c in rows.columns if c != "batch_id"]
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in order])
 
 
 def latest_snapshot(spark: SparkSession, target: str) -> DataFrame:
