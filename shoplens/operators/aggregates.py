@@ -44,6 +44,9 @@ def register_nan_average(spark: SparkSession, name: str = NAN_AVERAGE_MERGE) ->
     up to zero. Fed with per-partition partials from Spark's own ``sum`` and
     ``count``, its input is one row per task, however large the table.
     """
+    from shoplens.workspace import ship_package
+
+    ship_package(spark)
     spark.udf.register(name, _merge_sum_count)
     return name
 

@@ -34,7 +34,7 @@ from shoplens.streaming.runner import (
     start_stream,
     stream_table,
 )
-from shoplens.workspace import fresh_dir
+from shoplens.workspace import fresh_dir, ship_package
 
 PER_RECORD_SCHEMA = "file_name string, line_no bigint, position int, word string, running_n bigint"
 
@@ -104,6 +104,7 @@ def per_record_running_counts(lines: DataFrame) -> DataFrame:
     sorts its own occurrences of a word; bound the batch size at the source
     (``max_files_per_trigger``) to bound that work.
     """
+    ship_package(lines.sparkSession)
     return timed_words(lines).groupBy("word").applyInPandasWithState(
         _running_count,
         outputStructType=PER_RECORD_SCHEMA,

@@ -44,3 +44,27 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Jobs that run Python on executors (pandas UDFs, grouped state, Python data
+    sources) need it there. The package is zipped once per application into
+    the shared checkpoint folder and added with ``addPyFile``.
+    """
+    import shutil
+    from pathlib import Path
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    target = local_path(fresh_dir(spark, "python-package"))
+    Path(target).mkdir(parents=True, exist_ok=True)
+    archive = shutil.make_archive(f"{target}/shoplens", "zip", root_dir=package.parent, base_dir=package.name)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
