@@ -53,11 +53,17 @@ def register_nan_average(spark: SparkSession, name: str = NAN_AVERAGE_MERGE) ->
 
 def nan_average_sql(view: str, column: str, name: str = NAN_AVERAGE_MERGE) -> str:
     """SQL text computing the NaN average of ``column`` in ``view`` with the
-    registered aggregate over per-partition (sum, count) partials."""
+    registered aggregate over per-partition (sum, count) partials.
+
+    A neutral (0, 0) partial keeps the merge from seeing no rows at all on
+    empty input, and NaN is restored after the merge because Arrow hands a
+    pandas NaN back to Spark as null.
+    """
     return (
-        f"SELECT {name}(total, n) AS avg_salary FROM ("
+        f"SELECT coalesce({name}(total, n), double('NaN')) AS avg_salary FROM ("
         f" SELECT sum(CAST({column} AS BIGINT)) AS total, count(CAST({column} AS BIGINT)) AS n"
-        f" FROM {view} GROUP BY spark_partition_id())"
+        f" FROM {view} GROUP BY spark_partition_id()"
+        f" UNION ALL SELECT CAST(0 AS BIGINT), CAST(0 AS BIGINT))"
     )
 
 
