@@ -5,7 +5,8 @@ are range-partitioned on the sort key (Spark samples the bounds, so buckets
 come out about equal even when one group key is hot), numbered inside each
 bucket, and shifted by the running total of the sizes of the earlier buckets.
 The size table has one row per (group, bucket) that holds rows, so the prefix
-sum over it stays small.
+sum over it stays small. The bucketed rows are checkpointed once, which also
+cuts the lineage before the two passes over them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.workspace import checkpoint_root
+
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -38,7 +41,15 @@ def number_in_order(
     """
     n = _bucket_count(df, buckets)
     keys = [*partition_cols, *order_cols]
-    ranged = df.repartitionByRange(n, *keys).withColumn("_bucket", F.spark_partition_id())
+    # The bucket of a row depends on sampled range bounds, so it is fixed once
+    # by a reliable checkpoint and both the numbering and the size table read
+    # the same assignment.
+    checkpoint_root(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(n, *keys)
+        .withColumn("_bucket", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     local = ranged.withColumn(
         "_local",
         F.row_number().over(Window.partitionBy(*partition_cols, "_bucket").orderBy(*order_cols)),

@@ -114,6 +114,52 @@ def per_record_running_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+class RunningCountSink:
+    """``foreachBatch`` sink numbering each word's occurrences across batches.
+
+    Every micro-batch numbers its own occurrences per word in order with
+    range-bucketed numbering (so a hot word is spread over many tasks), adds
+    the word's total from earlier batches, and writes a new totals snapshot.
+    Outputs and totals are stored under the batch id and a batch reads only
+    the totals of earlier batches, so a replayed batch rewrites the same rows.
+    """
+
+    ORDER = ["received_at", "file_name", "line_no", "position"]
+
+    def __init__(self, target: str):
+        self.target = target.rstrip("/")
+
+    def _prior(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        try:
+            totals = spark.read.schema("word string, seen bigint, batch_id bigint").parquet(f"{self.target}/totals")
+        except Exception as missing:
+            if "PATH_NOT_FOUND" not in str(missing):
+                raise
+            return spark.createDataFrame([], "word string, seen bigint")
+        earlier = totals.where(F.col("batch_id") < batch_id)
+        last = earlier.select(F.max("batch_id")).scalar()
+        return earlier.where(F.col("batch_id") == last).drop("batch_id")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from shoplens.operators.numbering import number_in_order
+
+        spark = batch.sparkSession
+        prior = self._prior(spark, batch_id)
+        batch = batch.persist()
+        try:
+            numbered = number_in_order(batch, self.ORDER, "local_n", ["word"], start=1)
+            out = numbered.join(prior, "word", "left").select(
+                "file_name", "line_no", "position", "word",
+                (F.coalesce("seen", F.lit(0)) + F.col("local_n")).cast("bigint").alias("running_n"),
+            )
+            out.write.mode("overwrite").parquet(f"{self.target}/out/batch_id={batch_id}")
+            counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("seen"))
+            totals = prior.unionByName(counts).groupBy("word").agg(F.sum("seen").cast("bigint").alias("seen"))
+            totals.write.mode("overwrite").parquet(f"{self.target}/totals/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+
 def console_preview(counts_stream: DataFrame, n: int = 10, checkpoint: str | None = None):
     """Print the first ``n`` rows of every micro-batch on the console."""
     writer = counts_stream.writeStream.outputMode("update").format("console").option("numRows", n)
@@ -172,8 +218,7 @@ def stream_running_per_record(spark: SparkSession, tables: str, work: str | None
     """Every word occurrence with the running count of its word."""
     root = work or fresh_dir(spark, "stream-per-record")
     query = start_stream(
-        per_record_running_counts(_feed(spark, tables)), AppendSink(f"{root}/out"),
-        f"{root}/checkpoint", "append",
+        timed_words(_feed(spark, tables)), RunningCountSink(root), f"{root}/checkpoint", "append"
     )
     run_to_end(query)
     return all_batches(spark, f"{root}/out")

@@ -59,6 +59,11 @@ def test_four_stream_counts_differ_as_specified(spark, scratch):
     got = sorted((r["word"], r["running_n"]) for r in all_batches(spark, f"{scratch}/pr").collect())
     assert got == [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("b", 2)]
 
+    sink = words.RunningCountSink(f"{scratch}/rc")
+    run_to_end(start_stream(words.timed_words(_feed(spark, src)), sink, f"{scratch}/rc_ck", "append"))
+    got = sorted((r["word"], r["line_no"], r["running_n"]) for r in all_batches(spark, f"{scratch}/rc/out").collect())
+    assert got == [("a", 0, 1), ("a", 1, 2), ("a", 20, 3), ("b", 10, 1), ("b", 11, 2)]
+
 
 def test_running_totals_resume_without_loss_or_duplicates(spark, scratch):
     src, work = f"{scratch}/src", f"{scratch}/work"
