@@ -53,8 +53,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers.
 
     Jobs that run Python on executors (pandas UDFs, grouped state, Python data
-    sources) need it there. The package is zipped once per application into
-    the shared checkpoint folder and added with ``addPyFile``.
+    sources) need it there. The package is zipped once per application on the
+    machine of the Spark driver, and ``addPyFile`` sends it to every executor.
     """
     import shutil
     from pathlib import Path
@@ -63,8 +63,7 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package = Path(__file__).resolve().parent
-    target = local_path(fresh_dir(spark, "python-package"))
-    Path(target).mkdir(parents=True, exist_ok=True)
+    target = tempfile.mkdtemp(prefix="shoplens-package-")
     archive = shutil.make_archive(f"{target}/shoplens", "zip", root_dir=package.parent, base_dir=package.name)
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
