@@ -44,7 +44,8 @@ def piece_boundaries(tokenizer, text: str, overlap: int) -> tuple[list[int], lis
     e = tokenizer.encode(text, add_special_tokens=False)
     specials = [len(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
     safe = len(text) - max([_CONTRACTION, *specials])
-    starts = [(at, k) for k, ((at, _), w) in enumerate(zip(e.offsets, e.word_ids)) if k == 0 or w != e.word_ids[k - 1]]
+    words = e.word_ids
+    starts = [(at, k) for k, (at, _) in enumerate(e.offsets) if k == 0 or words[k] != words[k - 1]]
     head = [(at, k) for at, k in starts if at < overlap]
     tail = [(at, k) for at, k in starts if len(text) - overlap <= at <= safe]
     return [a for a, _ in head], [k for _, k in head], [a for a, _ in tail], [k for _, k in tail], len(e.ids)
