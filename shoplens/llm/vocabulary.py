@@ -22,14 +22,26 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 class _Known(dict):
-    """Packed ids (little-endian unsigned 32-bit) by word; unknown words are encoded on first use."""
+    """Packed ids (little-endian unsigned 32-bit) by word; unknown words are encoded on first use.
 
-    def __init__(self, tokenizer, lead: str):
+    A closing mark after a letter is a token of its own, and where the tokenizer
+    lowers case, a capitalised word has the ids of the plain one. Such words are
+    put together from known parts.
+    """
+
+    def __init__(self, tokenizer, lead: str, lowers: bool):
         super().__init__()
-        self._tokenizer, self._lead = tokenizer, lead
+        self._tokenizer, self._lead, self._lowers = tokenizer, lead, lowers
+        self._marks = {m: encode_whole(tokenizer, m) for m in ",.;:!?"}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = encode_whole(self._tokenizer, self._lead + word)
+        if word[-1:] in self._marks and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self._marks[word[-1]]
+        elif self._lowers and word.isascii() and word.isalpha() and not word.islower():
+            ids = self[word.lower()]
+        else:
+            ids = encode_whole(self._tokenizer, self._lead + word)
+        self[word] = ids
         return ids
 
 
@@ -66,7 +78,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = _kind(self.tokenizer)
-        self._first, self._later = _Known(self.tokenizer, ""), _Known(self.tokenizer, " ")
+        self._first, self._later = (_Known(self.tokenizer, lead, self.kind == "words") for lead in ("", " "))
 
     def packed(self, text: str) -> bytes:
         """The ids of a whole text, packed as little-endian unsigned 32-bit integers."""
