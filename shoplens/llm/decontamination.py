@@ -69,7 +69,7 @@ def _tokenised(rows: DataFrame, *ids: str) -> DataFrame:
 
 def _text_key() -> Column:
     """Tells documents apart, whatever their ids: equal ids with equal texts are one document."""
-    return F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.hex(F.xxhash64("text")))
+    return F.xxhash64("doc_id", "text")
 
 
 def _placed(rows: DataFrame, *ids: str) -> DataFrame:

@@ -3,25 +3,27 @@
 Two sets that share three quarters of their shingles must share some near the
 front of any order that both follow. The join uses two orders one after the other:
 
-1. By hash. Only the front half of each set is exchanged. Similar sets share at
-   least ``_quota`` shingles of these halves.
+1. By hash. Only the front three quarters of each set are exchanged. Similar sets
+   share at least ``_quota`` shingles of these fronts.
 2. By how many sets hold a shingle, rarest first, within the shared part of the
-   halves. All but the last ``_quota`` - 1 can point to partners, and passages that
+   fronts. All but the last ``_quota`` - 1 can point to partners, and passages that
    very many documents share come last, so they point to nobody.
 
 Pairs that pass both are compared in full. Texts with equal sets are one node from
-the start. Links are first sought to one set per shingle; other pairs are compared
-only where that has left them in different groups, so a group of n near copies
-costs about n comparisons and no link between groups is lost.
+the start. Links are first sought to one set per shingle, its head; other pairs are
+compared only where that has left them in different groups, so a group of n near
+copies costs about n comparisons and no link between groups is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.columns import read_table
@@ -29,8 +31,12 @@ from shoplens.llm.components import connected_components
 from shoplens.llm.shingles import set_digest, shingle_sets
 from shoplens.workspace import fresh_dir, ship_package
 
+#: Ways to choose heads. More ways tie more near copies together before the rest is compared.
+HEAD_CHOICES = 4
 #: Two sets link when 100 * intersection >= MIN_PERCENT * union.
 MIN_PERCENT = 75
+#: 64-bit words of parity bits per set, by which most pairs are ruled out unread.
+PARITY_WORDS = 16
 
 
 def _least_common(n: np.ndarray | int):
@@ -40,7 +46,7 @@ def _least_common(n: np.ndarray | int):
 
 def _quota(n: np.ndarray | int):
     """Shared shingles asked of the fronts of two sets, the smaller of size ``n``."""
-    return np.maximum(1, n // 4)
+    return np.maximum(1, n // 2)
 
 
 def _front(n: int) -> int:
@@ -131,15 +137,36 @@ def _pointers(shared: DataFrame) -> DataFrame:
 
 def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
-        sets = [s.view(np.int64) for s in shingle_sets(b["text"])]
-        yield pd.DataFrame({"set_id": b["set_id"], "hashes": sets})
+        sets = list(shingle_sets(b["text"]))
+        parity = [np.packbits(np.bincount((s % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1).view(np.int64) for s in sets]
+        columns = {f"p{k}": [int(p[k]) for p in parity] for k in range(PARITY_WORDS)}
+        yield pd.DataFrame({"set_id": b["set_id"], "size": [len(s) for s in sets], "hashes": [s.view(np.int64) for s in sets], **columns})
+
+
+_FULL_SETS = "set_id long, size int, hashes array<long>, " + ", ".join(f"p{k} long" for k in range(PARITY_WORDS))
+
+
+def _parities(sets: DataFrame, side: str) -> DataFrame:
+    """Size and parity bits of each set, for one side of a pair."""
+    return sets.select(F.col("set_id").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("size", *(f"p{k}" for k in range(PARITY_WORDS)))])
+
+
+def _may_be_similar() -> Column:
+    """False only for pairs that cannot be similar.
+
+    Each shingle flips one of the parity bits of its set, so two sets differ in
+    at least as many shingles as bits.
+    """
+    differing = reduce(add, [F.bit_count(F.col(f"a_p{k}").bitwiseXOR(F.col(f"b_p{k}"))) for k in range(PARITY_WORDS)])
+    return differing * (100 + MIN_PERCENT) <= (100 - MIN_PERCENT) * (F.col("a_size") + F.col("b_size"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are similar."""
+    likely = pairs.join(_parities(sets, "a"), "a").join(_parities(sets, "b"), "b").where(_may_be_similar()).select("a", "b")
     left, right = (sets.select(F.col("set_id").alias(c), F.col("hashes").alias(f"{c}_set")) for c in "ab")
     common = F.size(F.array_intersect("a_set", "b_set"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", common.alias("common"), (F.size("a_set") + F.size("b_set")).alias("total"))
+    both = likely.join(left, "a").join(right, "b").select("a", "b", common.alias("common"), (F.size("a_set") + F.size("b_set")).alias("total"))
     return both.where(100 * F.col("common") >= MIN_PERCENT * (F.col("total") - F.col("common"))).select("a", "b")
 
 
@@ -167,12 +194,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     pointers = saved(_pointers(shared), "shingle-pointers")
 
     # One set per shingle first: enough to tie near copies together.
-    first = pointers.groupBy("token").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z")).where("a < z").select("token", "a")
-    tried = saved(pointers.join(first, "token").where("a < set_id").select("a", F.col("set_id").alias("b")).distinct(), "shingle-tried")
+    draw = F.xxhash64("set_id", F.pmod("token", F.lit(HEAD_CHOICES)))
+    first = pointers.groupBy("token").agg(F.min_by("set_id", draw).alias("head"), F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    to_head = pointers.join(first.select("token", "head"), "token").where("set_id != head")
+    tried = saved(to_head.select(F.least("head", "set_id").alias("a"), F.greatest("head", "set_id").alias("b")).distinct(), "shingle-tried")
     wanted = pointers.join(first.select("token"), "token", "left_semi").select("set_id").distinct()
     owners = nodes.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
     chosen = texts.select("text_key", "text").join(owners, "text_key").select("set_id", "text")
-    sets = saved(chosen.mapInPandas(_full_sets, "set_id long, hashes array<long>").dropDuplicates(["set_id"]), "shingle-sets")
+    sets = saved(chosen.mapInPandas(_full_sets, _FULL_SETS).dropDuplicates(["set_id"]), "shingle-sets")
     links = saved(_similar(tried, sets), "shingle-links")
     groups = connected_components(links)
 
@@ -182,8 +211,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     )
     mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
     apart = placed.join(mixed, "token", "left_semi")
-    left, right = (apart.select("token", F.col("set_id").alias(c), F.col("component").alias(f"{c}_in")) for c in "ab")
-    rest = left.join(right, "token").where("a < b and a_in != b_in").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+    left, right = (apart.select("token", F.col("set_id").alias(c), F.col("component").alias(f"{c}_in")).join(_parities(sets, c), c) for c in "ab")
+    rest = left.join(right, (left["token"] == right["token"]) & (F.col("a") < F.col("b")) & (F.col("a_in") != F.col("b_in")) & _may_be_similar())
+    rest = rest.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
     late = saved(_similar(rest, sets), "shingle-late-links")
     if not late.isEmpty():
         groups = saved(connected_components(links.unionByName(late)), "shingle-groups")
