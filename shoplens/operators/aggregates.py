@@ -7,13 +7,10 @@ over any amount of data moves one small row per task.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
 
-NAN_AVERAGE_MERGE = "nan_average"
+NAN_MEAN = "nan_mean"
 
 
 def truncated_long(col: Column | str) -> Column:
@@ -29,42 +26,23 @@ def nan_average(col: Column | str) -> Column:
     return F.coalesce(F.try_divide(F.sum(x), F.count(x)), F.lit(float("nan")))
 
 
-@pandas_udf(DoubleType())
-def _merge_sum_count(total: pd.Series, n: pd.Series) -> float:
-    count = n.fillna(0).sum()
-    if count == 0:
-        return float("nan")
-    return float(total.fillna(0).sum()) / float(count)
+def register_nan_average(spark: SparkSession, name: str = NAN_MEAN) -> str:
+    """Register ``name(sum(x), count(x))`` for SQL: the mean, or NaN when nothing was counted.
 
-
-def register_nan_average(spark: SparkSession, name: str = NAN_AVERAGE_MERGE) -> str:
-    """Register the average's merge step as a SQL aggregate ``name(total, n)``.
-
-    It combines (sum, count) partials into the mean, or NaN when the counts add
-    up to zero. Fed with per-partition partials from Spark's own ``sum`` and
-    ``count``, its input is one row per task, however large the table.
+    Spark's own ``sum`` and ``count`` do the aggregation, partly before the
+    shuffle, and the function needs no Python.
     """
-    from shoplens.workspace import ship_package
-
-    ship_package(spark)
-    spark.udf.register(name, _merge_sum_count)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(total BIGINT, n BIGINT) RETURNS DOUBLE "
+        "RETURN coalesce(try_divide(total, n), double('NaN'))"
+    )
     return name
 
 
-def nan_average_sql(view: str, column: str, name: str = NAN_AVERAGE_MERGE) -> str:
-    """SQL text computing the NaN average of ``column`` in ``view`` with the
-    registered aggregate over per-partition (sum, count) partials.
-
-    A neutral (0, 0) partial keeps the merge from seeing no rows at all on
-    empty input, and NaN is restored after the merge because Arrow hands a
-    pandas NaN back to Spark as null.
-    """
-    return (
-        f"SELECT coalesce({name}(total, n), double('NaN')) AS avg_salary FROM ("
-        f" SELECT sum(CAST({column} AS BIGINT)) AS total, count(CAST({column} AS BIGINT)) AS n"
-        f" FROM {view} GROUP BY spark_partition_id()"
-        f" UNION ALL SELECT CAST(0 AS BIGINT), CAST(0 AS BIGINT))"
-    )
+def nan_average_sql(view: str, column: str, name: str = NAN_MEAN) -> str:
+    """SQL text for the mean of ``column``, truncated to whole numbers, over ``view``."""
+    whole = f"CAST({column} AS BIGINT)"
+    return f"SELECT {name}(sum({whole}), count({whole})) AS avg_salary FROM {view}"
 
 
 def observe_count(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.layout import partition_layout
 from shoplens.operators.ranking import top_k_per_group
-from shoplens.operators.sampling import sample_bernoulli, sample_poisson
+from shoplens.operators.sampling import sample_bernoulli, sample_by_key, sample_poisson
 from shoplens.sources.clicks import (
     invalid_click_lines,
+    is_click_line,
     parse_click_lines,
     read_click_lines,
     scan_click_log,
@@ -93,3 +94,9 @@ def ad_click_sample_half(spark: SparkSession, tables: str, seed: int | None = 17
 def ad_click_sample_poisson(spark: SparkSession, tables: str, seed: int = 2) -> DataFrame:
     """Raw click lines sampled with replacement, two expected copies per line."""
     return sample_poisson(_lines(spark, tables), 2.0, seed)
+
+
+def keyed_click_sample(spark: SparkSession, tables: str, fraction: float = 0.5, seed: int = 2) -> DataFrame:
+    """The valid click lines of a repeatable share of the users, text unchanged."""
+    lines = read_click_lines(spark, table_path(tables, "ad_click_lines")).where(is_click_line())
+    return sample_by_key(lines, F.get(F.split("line", " ", 6), 3), fraction, seed)

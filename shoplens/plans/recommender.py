@@ -21,6 +21,7 @@ partitions of very popular items.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,11 +66,12 @@ def user_index(ratings: DataFrame, users: DataFrame) -> DataFrame:
 
 def item_index(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """``item, item_idx`` of items with text rated by active users, by first rating."""
+    # One row per item and task is left before anything is shuffled by item.
     firsts = (
         ratings.join(users.select("user"), "user", "left_semi")
-        .join(items, "item", "left_semi")
         .groupBy("item")
         .agg(F.min("seq").alias("first_seq"))
+        .join(items, "item", "left_semi")
     )
     return dense_index(firsts, "first_seq", "item_idx").select("item", "item_idx")
 
@@ -187,15 +189,24 @@ class Prepared:
         self.docs = parse_item_doc_lines(read_named(spark, tables, "item_doc_lines"))
         self.items = items_with_text(self.docs)
         self.users = active_users(self.ratings, self.items, min_ratings)
-        self.user_idx = user_index(self.ratings, self.users)
-        self.item_idx = item_index(self.ratings, self.users, self.items)
         self.max_length = max_length
 
+    @cached_property
+    def user_idx(self) -> DataFrame:
+        return user_index(self.ratings, self.users)
+
+    @cached_property
+    def item_idx(self) -> DataFrame:
+        return item_index(self.ratings, self.users, self.items)
+
     def matrix(self) -> DataFrame:
         return rating_matrix(self.ratings, self.user_idx, self.item_idx)
 
     def texts(self) -> DataFrame:
-        return truncated_documents(self.docs, self.item_idx, self.max_length)
+        """The truncated documents, stored once because several steps read them."""
+        folder = fresh_dir(self.docs.sparkSession, "truncated-documents")
+        truncated_documents(self.docs, self.item_idx, self.max_length).write.parquet(folder)
+        return self.docs.sparkSession.read.parquet(folder)
 
 
 def scan_rating_lines_job(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:

@@ -1,25 +1,18 @@
 """Cutting unspaced text (such as Han-character lines) into words.
 
-The default cutter is forward longest match against a dictionary: at each Han
-position the longest dictionary word wins, otherwise a single character is
-taken; runs of other letters and digits stay whole, and any other non-space
-character is its own term. It is one regular expression evaluated by Spark,
-so it runs inside the JVM on every executor.
-
-The dictionary is a parameter. ``mine_dictionary`` builds one from the corpus
-itself with Spark: the most frequent character n-grams of its Han runs. Its
-size is capped by ``size`` and the single-character fallback covers every
-character the dictionary misses, so no text is left uncut.
-
-A caller with a tokenizer library (for example a statistical segmenter) can use
-``segment_with`` instead, which runs it per partition through ``mapInPandas``.
+Runs of Han characters are cut by forward longest match against a dictionary: at
+each position the longest dictionary word wins, otherwise a single character is
+taken. Runs of other letters and digits stay whole, and any other non-space
+character is its own term.
+
+The dictionary is a DataFrame of any size. ``mine_dictionary`` builds one from the
+corpus itself: every character n-gram of its Han runs that occurs often enough.
+Each distinct run is looked up once by a join, so the dictionary is never
+collected, and lines without Han characters take no part in it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,55 +20,66 @@ from shoplens.sources.tables import read_named
 
 HAN_RUN = r"\p{IsHan}+"
 OTHER_WORD = r"[\p{L}\p{N}_&&[^\p{IsHan}]]+"
+MAX_WORD = 4
 
 
-def han_ngrams(lines: DataFrame, line: str = "line", min_len: int = 2, max_len: int = 4) -> DataFrame:
-    """``term`` rows: every Han n-gram (``min_len``..``max_len`` characters)."""
-    runs = lines.select(F.explode(F.regexp_extract_all(F.col(line), F.lit(HAN_RUN), F.lit(0))).alias("run"))
-    grams = []
-    for n in range(min_len, max_len + 1):
-        starts = F.sequence(F.lit(1), F.length("run") - F.lit(n - 1))
-        grams.append(
-            F.when(
-                F.length("run") >= n,
-                F.transform(starts, lambda i, n=n: F.substring(F.col("run"), i, F.lit(n))),
-            ).otherwise(F.array().cast("array<string>"))
-        )
-    return runs.select(F.explode(F.concat(*grams)).alias("term"))
-
-
-def mine_dictionary(
-    lines: DataFrame, line: str = "line", min_count: int = 2, size: int = 2000, max_len: int = 4
-) -> DataFrame:
-    """``word, n``: up to ``size`` Han n-grams seen at least ``min_count`` times."""
-    counts = han_ngrams(lines, line, 2, max_len).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        counts.where(F.col("n") >= min_count)
-        .orderBy(F.col("n").desc(), F.length("term").desc(), F.col("term"))
-        .limit(size)
-        .select(F.col("term").alias("word"), "n")
-    )
+def _han_runs(lines: DataFrame, line: str) -> DataFrame:
+    return lines.select(F.explode(F.regexp_extract_all(F.col(line), F.lit(HAN_RUN), F.lit(0))).alias("run"))
+
 
+def _ngrams(run: Column, min_len: int, max_len: int) -> Column:
+    """Every n-gram of a run as (start, length, term); starts count from 0."""
+    none = F.array().cast("array<struct<start:int,size:int,term:string>>")
 
-def dictionary_pattern(words: Iterable[str]) -> str:
-    """The cutting regex for a dictionary: longest words tried first."""
-    ordered = sorted({w for w in words if w}, key=lambda w: (-len(w), w))
-    alternatives = "|".join("\\Q" + w.replace("\\E", "\\E\\\\E\\Q") + "\\E" for w in ordered)
-    han = f"(?=\\p{{IsHan}})(?:{alternatives})|\\p{{IsHan}}" if alternatives else "\\p{IsHan}"
-    return f"{han}|{OTHER_WORD}|\\S"
+    def of_size(n: int) -> Column:
+        cut = lambda i: F.struct(i.alias("start"), F.lit(n).alias("size"), F.substring(run, i + 1, F.lit(n)).alias("term"))
+        return F.when(F.length(run) >= n, F.transform(F.sequence(F.lit(0), F.length(run) - n), cut)).otherwise(none)
 
+    return F.concat(*map(of_size, range(min_len, max_len + 1)))
 
-def segment_terms(col: Column | str, words: Iterable[str]) -> Column:
-    """Column: the terms of a text, cut with the dictionary."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_extract_all(c, F.lit(dictionary_pattern(words)), F.lit(0))
 
+def mine_dictionary(lines: DataFrame, line: str = "line", min_count: int = 2, max_len: int = MAX_WORD) -> DataFrame:
+    """``word, n``: every Han n-gram of 2 to ``max_len`` characters seen at least ``min_count`` times."""
+    grams = _han_runs(lines, line).select(F.explode(_ngrams(F.col("run"), 2, max_len)).alias("g"))
+    return grams.groupBy(F.col("g.term").alias("word")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
 
-def segment(lines: DataFrame, words: Iterable[str], line: str = "line", keep=("file_name", "line_no")) -> DataFrame:
-    """``keep..., terms``: each non-null text's terms joined by single spaces."""
-    return lines.where(F.col(line).isNotNull()).select(
-        *keep, F.array_join(segment_terms(line, words), " ").alias("terms")
+
+def cut_runs(runs: DataFrame, words: DataFrame, max_len: int = MAX_WORD) -> DataFrame:
+    """``run, terms`` for each distinct ``run`` that holds a dictionary word: its words and single characters, joined by spaces."""
+    grams = runs.select("run").distinct().select("run", F.explode(_ngrams(F.col("run"), 2, max_len)).alias("g"))
+    known = grams.select("run", "g.*").join(words.select(F.col("word").alias("term")).distinct(), "term", "left_semi")
+    # By start, the longest word first.
+    hits = F.sort_array(F.collect_list(F.struct("start", (-F.col("size")).alias("shorter"))))
+    spaced = lambda text: F.regexp_replace(text, "(.)", "$1 ")
+
+    def step(acc: Column, hit: Column) -> Column:
+        size = -hit["shorter"]
+        between = spaced(F.substring(F.col("run"), acc["at"] + 1, hit["start"] - acc["at"]))
+        taken = F.struct(
+            (hit["start"] + size).alias("at"),
+            F.concat(acc["terms"], between, F.substring(F.col("run"), hit["start"] + 1, size), F.lit(" ")).alias("terms"),
+        )
+        return F.when(hit["start"] >= acc["at"], taken).otherwise(acc)
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("terms"))
+    finish = lambda acc: F.rtrim(F.concat(acc["terms"], spaced(F.substring(F.col("run"), acc["at"] + 1, F.length("run")))))
+    return known.groupBy("run").agg(hits.alias("hits")).select("run", F.aggregate("hits", start, step, finish).alias("terms"))
+
+
+def segment(lines: DataFrame, words: DataFrame, line: str = "line", keep=("file_name", "line_no"), max_len: int = MAX_WORD) -> DataFrame:
+    """``keep..., terms``: each non-null text's terms joined by single spaces. Repeated lines stay."""
+    tokens = F.regexp_extract_all(F.col(line), F.lit(f"{HAN_RUN}|{OTHER_WORD}|\\S"), F.lit(0))
+    has_han = F.col(line).rlike(HAN_RUN)
+    texts = lines.where(F.col(line).isNotNull())
+    plain = texts.where(~has_han).select(*keep, F.array_join(tokens, " ").alias("terms"))
+    han = texts.where(has_han)
+    placed = han.select(line).distinct().select(F.col(line).alias("_text"), F.posexplode(tokens).alias("at", "run"))
+    singles = F.when(F.col("run").rlike(HAN_RUN), F.rtrim(F.regexp_replace("run", "(.)", "$1 "))).otherwise(F.col("run"))
+    cut = placed.join(cut_runs(_han_runs(han, line), words, max_len), "run", "left").groupBy("_text").agg(
+        F.sort_array(F.collect_list(F.struct("at", F.coalesce("terms", singles).alias("t")))).alias("parts")
     )
+    joined = han.join(cut, han[line] == cut["_text"]).select(*keep, F.array_join("parts.t", " ").alias("terms"))
+    return plain.unionByName(joined)
 
 
 def json_envelope(segmented: DataFrame, keep=("file_name", "line_no")) -> DataFrame:
@@ -84,43 +88,13 @@ def json_envelope(segmented: DataFrame, keep=("file_name", "line_no")) -> DataFr
     return segmented.select(*keep, F.to_json(body).alias("envelope"))
 
 
-def segment_with(
-    lines: DataFrame,
-    make_tokenizer: Callable[[], Callable[[str], list[str]]],
-    line: str = "line",
-    keep=("file_name", "line_no"),
-) -> DataFrame:
-    """Cut texts with a caller's tokenizer, built once per partition."""
-    keep = list(keep)
-    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in lines.select(*keep).schema] + ["terms string"])
-
-    def run(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-        cut = make_tokenizer()
-        for pdf in batches:
-            pdf = pdf[pdf[line].notna()]
-            out = pdf[keep].copy()
-            out["terms"] = [" ".join(t for t in cut(text) if t.strip()) for text in pdf[line]]
-            yield out
-
-    from shoplens.workspace import ship_package
-
-    ship_package(lines.sparkSession)
-    return lines.select(*keep, line).mapInPandas(run, schema)
-
-
 # Jobs over a folder holding the shop's tables ---------------------------------
 
 
-def corpus_dictionary(spark: SparkSession, tables: str, size: int = 2000) -> list[str]:
-    """Dictionary words mined from the feed (at most ``size`` of them)."""
-    feed = read_named(spark, tables, "text_lines")
-    return [r["word"] for r in mine_dictionary(feed, size=size).collect()]
-
-
 def segment_corpus(spark: SparkSession, tables: str) -> DataFrame:
-    """Every feed line cut into terms joined by spaces."""
-    words = corpus_dictionary(spark, tables)
-    return segment(read_named(spark, tables, "text_lines"), words)
+    """Every feed line cut into terms joined by spaces, by the words of the feed itself."""
+    feed = read_named(spark, tables, "text_lines")
+    return segment(feed, mine_dictionary(feed))
 
 
 def segment_json_envelope(spark: SparkSession, tables: str) -> DataFrame:

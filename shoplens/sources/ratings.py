@@ -22,16 +22,19 @@ RATING_SCHEMA = "seq bigint, user string, item string, rating double"
 ITEM_DOC_SCHEMA = "seq bigint, item string, text string"
 
 FIELD_SEP = "::"
+#: A cast alone would also take 5d, 0x1p3, NaN and Infinity.
+DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 
 def _rating_fields(lines: DataFrame) -> DataFrame:
     f = split_all("line", FIELD_SEP)
+    rating = strip_py_whitespace(F.get(f, 2))
     return lines.select(
         "seq",
         "line",
         F.get(f, 0).alias("user"),
         F.get(f, 1).alias("item"),
-        strip_py_whitespace(F.get(f, 2)).try_cast("double").alias("rating"),
+        F.when(rating.rlike(DECIMAL_NUMBER), rating.try_cast("double")).alias("rating"),
         (F.size(f) >= 3).alias("_enough"),
     )
 

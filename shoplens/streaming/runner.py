@@ -20,6 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplens.workspace import is_folder
+
+
+#: Files that one micro-batch of a table's stream reads, at most.
+FILES_PER_BATCH = 64
+
 
 def stream_files(
     spark: SparkSession,
@@ -42,8 +48,17 @@ def stream_files(
     return reader.load(path)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A named parquet table inside a folder of tables, read as a stream."""
+def stream_table(
+    spark: SparkSession, folder: str, name: str, schema: str, max_files_per_trigger: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A named parquet table inside a folder of tables, read as a stream.
+
+    The table may be a folder of part files or a single file. A file stream
+    takes folders only, so a single file is picked by name from its parent.
+    """
+    path = f"{folder}/{name}.parquet"
+    if is_folder(spark, path):
+        return stream_files(spark, path, schema, "parquet", None, max_files_per_trigger)
     return stream_files(spark, folder, schema, "parquet", f"{name}.parquet", max_files_per_trigger)
 
 

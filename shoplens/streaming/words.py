@@ -15,14 +15,14 @@ bound the state kept for old windows (rows later than it are then dropped).
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.functions.text import split_keep_inner
+from shoplens.operators.numbering import number_in_order
 from shoplens.sources.tables import TEXT_LINES_SCHEMA
 from shoplens.streaming.runner import (
+    FILES_PER_BATCH,
     AppendSink,
     SnapshotSink,
     UpsertSink,
@@ -34,9 +34,7 @@ from shoplens.streaming.runner import (
     start_stream,
     stream_table,
 )
-from shoplens.workspace import fresh_dir, ship_package
-
-PER_RECORD_SCHEMA = "file_name string, line_no bigint, position int, word string, running_n bigint"
+from shoplens.workspace import fresh_dir
 
 
 def timed_words(lines: DataFrame) -> DataFrame:
@@ -86,80 +84,18 @@ def preview_rows(counts: DataFrame, n: int = 10) -> DataFrame:
     return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
 
 
-def _running_count(key, frames, state: GroupState):
-    """Per word and micro-batch: occurrences in arrival order numbered on from
-    the count kept in state."""
-    seen = state.get[0] if state.exists else 0
-    batch = pd.concat(list(frames), ignore_index=True)
-    batch = batch.sort_values(["received_at", "file_name", "line_no", "position"], kind="mergesort")
-    batch["running_n"] = range(seen + 1, seen + 1 + len(batch))
-    state.update((seen + len(batch),))
-    yield batch[["file_name", "line_no", "position", "word", "running_n"]]
-
-
-def per_record_running_counts(lines: DataFrame) -> DataFrame:
-    """Streaming ``file_name, line_no, position, word, running_n`` (append mode).
+def number_occurrences(occurrences: DataFrame) -> DataFrame:
+    """``running_n``: how often a word had occurred up to and including each occurrence.
 
-    The count per word lives in Spark's state store, so each micro-batch only
-    sorts its own occurrences of a word; bound the batch size at the source
-    (``max_files_per_trigger``) to bound that work.
+    Order is by arrival time, then file, line and position, so a line that was
+    read late still counts at the time it arrived.
     """
-    ship_package(lines.sparkSession)
-    return timed_words(lines).groupBy("word").applyInPandasWithState(
-        _running_count,
-        outputStructType=PER_RECORD_SCHEMA,
-        stateStructType="seen long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    order = ["received_at", "file_name", "line_no", "position"]
+    return number_in_order(occurrences, order, "running_n", ["word"], start=1).select(
+        "file_name", "line_no", "position", "word", F.col("running_n").cast("bigint").alias("running_n")
     )
 
 
-class RunningCountSink:
-    """``foreachBatch`` sink numbering each word's occurrences across batches.
-
-    Every micro-batch numbers its own occurrences per word in order with
-    range-bucketed numbering (so a hot word is spread over many tasks), adds
-    the word's total from earlier batches, and writes a new totals snapshot.
-    Outputs and totals are stored under the batch id and a batch reads only
-    the totals of earlier batches, so a replayed batch rewrites the same rows.
-    """
-
-    ORDER = ["received_at", "file_name", "line_no", "position"]
-
-    def __init__(self, target: str):
-        self.target = target.rstrip("/")
-
-    def _prior(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        try:
-            totals = spark.read.schema("word string, seen bigint, batch_id bigint").parquet(f"{self.target}/totals")
-        except Exception as missing:
-            if "PATH_NOT_FOUND" not in str(missing):
-                raise
-            return spark.createDataFrame([], "word string, seen bigint")
-        earlier = totals.where(F.col("batch_id") < batch_id)
-        last = earlier.select(F.max("batch_id")).scalar()
-        return earlier.where(F.col("batch_id") == last).drop("batch_id")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from shoplens.operators.numbering import number_in_order
-
-        spark = batch.sparkSession
-        prior = self._prior(spark, batch_id)
-        batch = batch.persist()
-        try:
-            numbered = number_in_order(batch, self.ORDER, "local_n", ["word"], start=1)
-            out = numbered.join(prior, "word", "left").select(
-                "file_name", "line_no", "position", "word",
-                (F.coalesce("seen", F.lit(0)) + F.col("local_n")).cast("bigint").alias("running_n"),
-            )
-            out.write.mode("overwrite").parquet(f"{self.target}/out/batch_id={batch_id}")
-            counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("seen"))
-            totals = prior.unionByName(counts).groupBy("word").agg(F.sum("seen").cast("bigint").alias("seen"))
-            totals.write.mode("overwrite").parquet(f"{self.target}/totals/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-
 def console_preview(counts_stream: DataFrame, n: int = 10, checkpoint: str | None = None):
     """Print the first ``n`` rows of every micro-batch on the console."""
     writer = counts_stream.writeStream.outputMode("update").format("console").option("numRows", n)
@@ -171,7 +107,7 @@ def console_preview(counts_stream: DataFrame, n: int = 10, checkpoint: str | Non
 # Jobs over a folder holding the shop's tables ---------------------------------
 
 
-def _feed(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _feed(spark: SparkSession, tables: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     return stream_table(spark, tables, "text_lines", TEXT_LINES_SCHEMA, max_files_per_trigger)
 
 
@@ -217,11 +153,8 @@ def stream_running_totals(spark: SparkSession, tables: str, work: str | None = N
 def stream_running_per_record(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Every word occurrence with the running count of its word."""
     root = work or fresh_dir(spark, "stream-per-record")
-    query = start_stream(
-        timed_words(_feed(spark, tables)), RunningCountSink(root), f"{root}/checkpoint", "append"
-    )
-    run_to_end(query)
-    return all_batches(spark, f"{root}/out")
+    run_to_end(start_stream(timed_words(_feed(spark, tables)), AppendSink(f"{root}/out"), f"{root}/checkpoint", "append"))
+    return number_occurrences(all_batches(spark, f"{root}/out"))
 
 
 def resumable_word_totals(

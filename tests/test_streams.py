@@ -54,15 +54,14 @@ def test_four_stream_counts_differ_as_specified(spark, scratch):
         by_batch.setdefault(r["batch_id"], {})[r["word"]] = r["total"]
     assert [by_batch[b] for b in sorted(by_batch)] == [{"a": 2}, {"a": 2, "b": 2}, {"a": 3, "b": 2}]
 
-    per_record = words.per_record_running_counts(_feed(spark, src))
-    run_to_end(start_stream(per_record, AppendSink(f"{scratch}/pr"), f"{scratch}/pr_ck", "append"))
-    got = sorted((r["word"], r["running_n"]) for r in all_batches(spark, f"{scratch}/pr").collect())
-    assert got == [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("b", 2)]
 
-    sink = words.RunningCountSink(f"{scratch}/rc")
-    run_to_end(start_stream(words.timed_words(_feed(spark, src)), sink, f"{scratch}/rc_ck", "append"))
-    got = sorted((r["word"], r["line_no"], r["running_n"]) for r in all_batches(spark, f"{scratch}/rc/out").collect())
-    assert got == [("a", 0, 1), ("a", 1, 2), ("a", 20, 3), ("b", 10, 1), ("b", 11, 2)]
+def test_a_late_line_is_numbered_by_its_arrival_time(spark, scratch):
+    src = f"{scratch}/src"
+    _stage_lines(spark, src, 0, ["a b"], 10)
+    _stage_lines(spark, src, 1, ["a"], 0)
+    run_to_end(start_stream(words.timed_words(_feed(spark, src)), AppendSink(f"{scratch}/out"), f"{scratch}/ck", "append"))
+    numbered = words.number_occurrences(all_batches(spark, f"{scratch}/out"))
+    assert sorted((r["word"], r["line_no"], r["running_n"]) for r in numbered.collect()) == [("a", 0, 2), ("a", 10, 1), ("b", 0, 1)]
 
 
 def test_running_totals_resume_without_loss_or_duplicates(spark, scratch):
@@ -129,3 +128,23 @@ def test_contact_ingest_restart_gives_each_record_once(spark, scratch):
 def test_socket_source_is_declared_without_connecting(spark):
     stream = socket_lines(spark, "localhost", 9)
     assert stream.isStreaming and stream.columns == ["value"]
+
+
+def test_contacts_that_arrive_out_of_offset_order_are_kept(spark, scratch):
+    # Made-up contact records; the later offsets arrive first.
+    rows = [("contacts", 0, o, bytearray(b"n"), bytearray(f"n{o}\tc#{o}\t0".encode()), T0) for o in (1, 2, 3, 5, 6, 7)]
+    log = spark.createDataFrame(rows, MESSAGE_LOG_SCHEMA)
+    ledger = spark.createDataFrame([], "consumer_group string, topic string, partition_id int, next_offset bigint, commit_seq bigint, committed_at timestamp")
+    src, work = f"{scratch}/log", f"{scratch}/work"
+    for name, part in (("a", log.where("log_offset >= 5")), ("b", log.where("log_offset < 5"))):
+        part.coalesce(1).write.parquet(f"{src}/{name}")
+        run_to_end(start_contact_ingest(spark, stream_files(spark, f"{src}/*", MESSAGE_LOG_SCHEMA), ledger, work))
+    assert sorted(r["log_offset"] for r in ingested_contacts(spark, work).collect()) == [1, 2, 3, 5, 6, 7]
+    assert {r["next_offset"] for r in committed_ledger(spark, work).collect()} == {8}
+
+
+def test_a_table_of_part_files_streams_like_a_single_file(spark, sf001, scratch):
+    lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
+    lines.repartition(3).write.parquet(f"{scratch}/text_lines.parquet")
+    whole, parts = (words.stream_batch_word_count(spark, folder) for folder in (sf001, scratch))
+    assert whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty()
