@@ -58,7 +58,7 @@ class PieceModel:
         """Whether two neighbouring pieces are the encoding of their text; nothing comes before the first one."""
         key = (before, piece)
         if key not in self._fits:
-            if len(self._fits) > 2_000_000:
+            if len(self._fits) > 400_000:
                 self._fits.clear()
             self._fits[key] = self.merged(before + piece) == [p for p in key if p]
         return self._fits[key]

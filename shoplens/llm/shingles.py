@@ -10,7 +10,7 @@ import numpy as np
 
 SHINGLE_WORDS = 5
 #: Bytes of text hashed together; a longer text is hashed on its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _WEIGHTS = np.array([pow(0xD6E8FEB86659FD93, k + 1, 1 << 64) for k in range(SHINGLE_WORDS)], np.uint64)
