@@ -33,7 +33,8 @@ def split_keep_inner(col: Column | str, sep: str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     quoted = re.escape(sep)
-    trailing = F.regexp_replace(c, f"(?:{quoted})+\\z", "")
+    # A regular expression would look at a long run of separators again from each of its characters.
+    trailing = F.rtrim(c, F.lit(sep)) if len(sep) == 1 else F.regexp_replace(c, f"(?:{quoted})+\\z", "")
     return (
         F.when(c.isNull(), F.lit(None))
         .when(c == "", F.array(F.lit("")))

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 def key_partition(key: Column | str, n: int) -> Column:
     """Partition of a decimal integer key (given as text or number): key mod n, in 0..n-1."""
     c = F.col(key) if isinstance(key, str) else key
-    return F.pmod(c.try_cast("decimal(38,0)"), F.lit(n)).cast("int")
+    text = c.cast("string")
+    # More digits than a decimal holds are folded one by one.
+    digits = F.filter(F.split(text, ""), lambda d: d != "")
+    folded = F.aggregate(digits, F.lit(0), lambda rest, d: (rest * 10 + d.cast("int")) % n)
+    return F.when((F.length(text) > 38) & text.rlike("^[0-9]+$"), folded).otherwise(
+        F.pmod(c.try_cast("decimal(38,0)"), F.lit(n)).cast("int")
+    )
 
 
 def place_by_key(df: DataFrame, key: str, n: int) -> DataFrame:

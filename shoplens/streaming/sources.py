@@ -68,6 +68,8 @@ class LineRange(InputPartition):
 class LineFilesReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.root = options["path"]
+        if not os.path.isdir(self.root):
+            raise FileNotFoundError(f"{self.root} is not a folder on a path that every machine mounts")
         self.split_bytes = int(options.get("splitBytes", DEFAULT_SPLIT_BYTES))
 
     def initialOffset(self) -> dict:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.sources.tables import SCHEMAS
 from shoplens.plans import stores
 from shoplens.sources import cells, jdbc
 from shoplens.sources.catalog import create_database, create_tables, list_tables
@@ -46,7 +47,7 @@ def test_cells_round_trip_newest_write_wins(spark, scratch):
 
 def test_catalog_tables_are_created_once(spark, scratch):
     create_database(spark, "shop_case", f"{scratch}/db")
-    schemas = stores.sales_schemas()
+    schemas = {n: SCHEMAS[n] for n in ("stock_orders", "stock_lines", "calendar_days")}
     create_tables(spark, "shop_case", schemas)
     assert sorted(r[0] for r in list_tables(spark, "shop_case").collect()) == sorted(schemas)
     assert spark.table("shop_case.stock_lines").schema.simpleString().startswith("struct<ordernumber:string,rownum:int")

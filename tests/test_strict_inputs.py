@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import calendar_dimension
+from shoplens.operators.layout import key_partition
 from shoplens.operators.sampling import sample_by_key
-from shoplens.plans import contacts, recommender
+from shoplens.plans import contacts, members, recommender, text
 from shoplens.plans.calendar import compare_calendars
 from shoplens.plans.segmentation import mine_dictionary, segment
+from shoplens.sources.clicks import scan_click_log
 from shoplens.sources.members import invalid_member_lines, parse_member_lines
 from shoplens.sources.order_files import failed_files, order_lines_strict_scan, parse_order_lines
 from shoplens.sources.ratings import invalid_rating_lines, parse_rating_lines
@@ -100,3 +102,27 @@ def test_calendar_differences_are_named(spark):
 def test_items_with_text_builds_no_index(spark, sf001, monkeypatch):
     monkeypatch.setattr(recommender, "dense_index", lambda *a, **k: pytest.fail("an index was built"))
     assert recommender.items_with_text_job(spark, sf001).count() > 0
+
+
+def test_quarantines_and_saved_counts_hold_what_was_set_aside(spark, scratch):
+    # Made-up lines, some of them deliberately malformed.
+    spark.createDataFrame([("1 2 3 4 5",), ("1 2 3 4",), ("x 2 3 4 5",)], "line string").coalesce(1).write.parquet(f"{scratch}/clicks")
+    assert scan_click_log(spark, f"{scratch}/clicks", f"{scratch}/bad_clicks").count() == 1
+    assert sorted(r[0] for r in spark.read.parquet(f"{scratch}/bad_clicks").collect()) == ["1 2 3 4", "x 2 3 4 5"]
+    feed = spark.createDataFrame([("f", 1, "b a  b", None)], "file_name string, line_no bigint, line string, received_at timestamp")
+    feed.write.parquet(f"{scratch}/text_lines.parquet")
+    text.word_count(spark, scratch, f"{scratch}/counts")
+    assert sorted(r[0] for r in text.read_text(spark, f"{scratch}/counts").collect()) == ["(,1)", "(a,1)", "(b,2)"]
+
+
+def test_the_age_filter_is_the_same_in_sql(spark):
+    rows = spark.createDataFrame([("a", 21), ("b", 22), ("c", None)], "name string, age bigint")
+    want = [("b", 22)]
+    assert [tuple(r) for r in members.members_older_than(rows).collect()] == want
+    assert [tuple(r) for r in members.members_older_than_sql(spark, rows).collect()] == want
+
+
+def test_keys_of_any_length_have_a_partition(spark):
+    keys = ["7", "-3", "9" * 38, "123456789" * 6, "x", None]
+    rows = spark.createDataFrame([(k,) for k in keys], "k string").select(key_partition("k", 7)).collect()
+    assert [r[0] for r in rows] == [int(k) % 7 if k and k != "x" else None for k in keys]
