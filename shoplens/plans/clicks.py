@@ -9,7 +9,7 @@ skew never reaches a reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.layout import partition_layout
@@ -100,3 +100,19 @@ def keyed_click_sample(spark: SparkSession, tables: str, fraction: float = 0.5,
     """The valid click lines of a repeatable share of the users, text unchanged."""
     lines = read_click_lines(spark, table_path(tables, "ad_click_lines")).where(is_click_line())
     return sample_by_key(lines, F.get(F.split("line", " ", 6), 3), fraction, seed)
+
+
+def sessions(clicks: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
+    """Each user's clicks cut into visits where more than ``gap_ms`` passes without one."""
+    by_time = Window.partitionBy("user").orderBy("ts")
+    starts = F.coalesce((F.col("ts") - F.lag("ts").over(by_time) > gap_ms).cast("int"), F.lit(0))
+    numbered = clicks.withColumn("_new", starts).withColumn("_session", F.sum("_new").over(by_time))
+    return numbered.groupBy("user", "_session").agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("n_clicks"), F.count_distinct("ad").alias("n_ads"),
+    ).drop("_session")
+
+
+def click_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Visits of every user: start, end, clicks and distinct ads."""
+    return sessions(parse_click_lines(read_click_lines(spark, table_path(tables, "ad_click_lines"))))

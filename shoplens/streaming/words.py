@@ -15,7 +15,7 @@ bound the state kept for old windows (rows later than it are then dropped).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import split_keep_inner
@@ -182,3 +182,21 @@ def resumable_word_totals(
 
     run_to_end(start_or_reuse(spark, name, start))
     return latest_snapshot(spark, f"{work}/out")
+
+
+def spaced_and_han_words(line: Column) -> Column:
+    """Words between white space; each Han character is a word and parts the others."""
+    return F.regexp_extract_all(line, F.lit(r"(?U)[\u4E00-\u9FFF]|[^\s\u4E00-\u9FFF]+"), F.lit(0))
+
+
+def stream_word_frequencies(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+    """Word frequencies of the feed, kept up to date batch by batch.
+
+    Each batch stores its own counts under its id and a replayed batch replaces
+    them, so no state grows and a restart counts nothing twice.
+    """
+    root = work or fresh_dir(spark, "word-frequencies")
+    counts = lambda batch: batch.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    found = _feed(spark, tables).select(F.explode(spaced_and_han_words(F.col("line"))).alias("word"))
+    run_to_end(start_stream(found, AppendSink(f"{root}/out", counts), f"{root}/checkpoint", "append"))
+    return all_batches(spark, f"{root}/out").groupBy("word").agg(F.sum("n").alias("n"))

@@ -16,7 +16,7 @@ from shoplens.plans.calendar import compare_calendars
 from shoplens.plans.segmentation import mine_dictionary, segment
 from shoplens.sources.clicks import scan_click_log
 from shoplens.sources.members import invalid_member_lines, parse_member_lines
-from shoplens.sources.order_files import failed_files, order_lines_strict_scan, parse_order_lines
+from shoplens.sources.order_files import failed_files, order_lines_strict_scan, parse_strict
 from shoplens.sources.ratings import invalid_rating_lines, parse_rating_lines
 
 
@@ -44,7 +44,7 @@ def test_one_bad_line_refuses_its_file_only(spark, scratch):
         ("b", 3, ""), ("c", 1, "SO3,0,x,1.0,1,1"), ("d", 1, "SO4,0,x,3000000000,1,1"), ("e", 1, "SO5,0,x,1,NaN,1"), ("f", 1, None),
     ]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
-    assert sorted(map(tuple, failed_files(parse_order_lines(lines)).collect())) == [("b", 2), ("c", 1), ("d", 1), ("e", 1), ("f", 1)]
+    assert sorted(map(tuple, failed_files(parse_strict(lines)).collect())) == [("b", 2), ("c", 1), ("d", 1), ("e", 1), ("f", 1)]
     lines.write.parquet(f"{scratch}/stock_line_files.parquet")
     got = order_lines_strict_scan(spark, scratch).orderBy("line_no").collect()
     assert [tuple(r) for r in got] == [("a", 1, "SO1", 0, "x 1", 2, 1.5, 3.0), ("a", 2, "SO1", 1, "02", -1, 2.0, -2.0)]
