@@ -4,6 +4,10 @@ Texts become templates: numbers, names inside sentences and units after numbers
 turn into typed slots. A question leaks into a document when most of its
 five-token template windows occur there and its slots were filled consistently
 (the same value of the question always became the same value of the document).
+
+A capitalised word that opens a sentence may be a name or not. Texts are therefore
+read twice, once with such words as plain words and once as names, and a question
+leaks when either reading of it does.
 """
 
 from __future__ import annotations
@@ -29,14 +33,28 @@ UNITS = (
     "percent", "degrees", "dollar", "dollars", "euro", "euros", "cent", "cents", "mph", "kmh", "kwh", "watt", "watts", "volt", "volts",
 )
 NUMBER, NAME, UNIT = "#number", "#name", "#unit"
-_NAME_MARK = "\x01"
+_NAME_MARK, _OPENING_MARK = "\x01", "\x02"
 _NAME_IN_SENTENCE = r"(?<=[\p{Ll},;]\x20)(\p{Lu}[\p{Ll}\p{M}]+)(?!\p{L})"
-_TOKEN = _NAME_MARK + r"?[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+)*"
+#: Words that often open a sentence and are no names.
+_OPENERS = (
+    "The|An|This|That|These|Those|There|Here|He|She|It|We|You|They|His|Her|Its|Our|Your|Their|My|"
+    "What|Which|Who|Whom|Whose|When|Where|Why|How|If|As|At|By|For|From|In|Into|Of|On|To|With|Without|"
+    "After|Before|During|While|Since|Until|Because|Although|And|But|Or|So|Then|Thus|Each|Every|All|Both|Some|Any|No|Not|"
+    "Is|Are|Was|Were|Do|Does|Did|Has|Have|Had|Can|Could|Would|Should|Must"
+)
+_OPENING_NAME = rf"(?<![\p{{L}}\p{{M}}{_NAME_MARK}])(?!(?:{_OPENERS})(?!\p{{L}}))(\p{{Lu}}[\p{{Ll}}\p{{M}}]+)(?!\p{{L}})"
+_TOKEN = f"[{_NAME_MARK}{_OPENING_MARK}]?" + r"[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+)*"
 
 
 def tokens_of(text: Column) -> Column:
-    """Words and numbers of a non-null text in order; names carry a mark in front."""
-    return F.regexp_extract_all(F.regexp_replace(text, _NAME_IN_SENTENCE, f"{_NAME_MARK}$1"), F.lit(f"({_TOKEN})"), F.lit(1))
+    """Words and numbers of a non-null text in order; names, and words that may be names, carry a mark in front."""
+    marked = F.regexp_replace(F.regexp_replace(text, _NAME_IN_SENTENCE, f"{_NAME_MARK}$1"), _OPENING_NAME, f"{_OPENING_MARK}$1")
+    return F.regexp_extract_all(marked, F.lit(f"({_TOKEN})"), F.lit(1))
+
+
+def _word(token: Column) -> Column:
+    """A token in lower case, without its mark."""
+    return F.lower(F.translate(token, _NAME_MARK + _OPENING_MARK, ""))
 
 
 def template_of(tokens: Column) -> Column:
@@ -44,7 +62,7 @@ def template_of(tokens: Column) -> Column:
     is_number = lambda t: (t >= "0") & (t < ":")
 
     def slot(token: Column, i: Column) -> Column:
-        word = F.lower(token)
+        word = F.lower(F.ltrim(token, F.lit(_OPENING_MARK)))
         after_number = (i > 0) & F.coalesce(is_number(F.get(tokens, F.greatest(i - 1, F.lit(0)))), F.lit(False))
         return (
             F.when(is_number(token), NUMBER).when(token.startswith(_NAME_MARK), NAME)
@@ -54,6 +72,11 @@ def template_of(tokens: Column) -> Column:
     return F.transform(tokens, slot)
 
 
+def _with_opening_names(tokens: Column, template: Column) -> Column:
+    """The template in which words that may be names are names."""
+    return F.zip_with(tokens, template, lambda token, t: F.when(token.startswith(_OPENING_MARK), NAME).otherwise(t))
+
+
 def _windows(template: Column) -> Column:
     """A 64-bit hash per window of ``WINDOW`` template tokens, by position."""
     hashes = F.transform(
@@ -63,8 +86,14 @@ def _windows(template: Column) -> Column:
 
 
 def _tokenised(rows: DataFrame, *ids: str) -> DataFrame:
-    made = let(tokens_of(F.coalesce("text", F.lit(""))), lambda t: F.struct(t.alias("tokens"), template_of(t).alias("template")))
-    return rows.select(*ids, F.explode(F.array(made)).alias("m")).select(*ids, "m.tokens", "m.template")
+    """The ``tokens`` of each text and its ``readings``, one or two different templates."""
+
+    def read(tokens: Column) -> Column:
+        readings = let(template_of(tokens), lambda t: F.array_distinct(F.array(t, _with_opening_names(tokens, t))))
+        return F.struct(tokens.alias("tokens"), readings.alias("readings"))
+
+    made = let(tokens_of(F.coalesce("text", F.lit(""))), read)
+    return rows.select(*ids, F.explode(F.array(made)).alias("m")).select(*ids, "m.tokens", "m.readings")
 
 
 def _text_key() -> Column:
@@ -73,18 +102,20 @@ def _text_key() -> Column:
 
 
 def _placed(rows: DataFrame, *ids: str) -> DataFrame:
-    """One row per window: its position and hash, and the tokens and template inside."""
+    """One row per reading and window: its position and hash, and the tokens and template inside."""
+    rows = rows.select(*ids, "tokens", F.posexplode("readings").alias("reading", "template"))
     at = F.posexplode(_windows(F.col("template"))).alias("at", "window")
     part = lambda c: F.slice(c, F.col("at") + 1, F.lit(WINDOW)).alias(c)
     # Texts here are only those of candidates, so carrying short slices is cheap.
-    return rows.select(*ids, "tokens", "template", at).select(*ids, "at", "window", part("tokens"), part("template"))
+    return rows.select(*ids, "reading", "tokens", "template", at).select(*ids, "reading", "at", "window", part("tokens"), part("template"))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Pairs of document and question that leaked into it.
 
     Returns ``doc_key`` (see ``_text_key``), ``doc_id``, ``item_id``, ``n_windows`` of the
-    question, ``n_found`` and ``n_changed`` (slot values that differ). Repeated rows count
+    question, ``n_found`` and ``n_changed`` (slot values that differ), by the reading
+    of the question of which the greatest share was found. Repeated rows count
     once. Null and empty texts, and questions of fewer than ``WINDOW`` tokens, never match.
     """
     spark = docs.sparkSession
@@ -94,37 +125,42 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
     plain = F.size(F.filter("template", lambda t: ~t.startswith("#")))
     _placed(items, "item_id").where(plain >= PLAIN_WORDS).write.parquet(items_dir)
     item_windows = spark.read.parquet(items_dir)
-    per_item = item_windows.groupBy("item_id").agg(F.count_distinct("window").alias("n_windows"))
+    per_item = item_windows.groupBy("item_id", "reading").agg(F.count_distinct("window").alias("n_windows"))
 
     keyed = docs.select(_text_key().alias("doc_key"), "doc_id", "text")
-    windows = _tokenised(keyed, "doc_key", "doc_id").select("doc_key", "doc_id", F.explode(F.array_distinct(_windows(F.col("template")))).alias("window"))
+    in_doc = F.array_distinct(F.flatten(F.transform("readings", _windows)))
+    windows = _tokenised(keyed, "doc_key").select("doc_key", F.explode(in_doc).alias("window"))
     candidates_dir = fresh_dir(spark, "benchmark-candidates")
     (
-        windows.join(item_windows.select("item_id", "window").distinct(), "window")
-        .groupBy("doc_key", "item_id").agg(F.count_distinct("window").alias("n"))
-        .join(per_item, "item_id").where(F.col("n") >= min_coverage * F.col("n_windows"))
-        .select("doc_key", "item_id", "n_windows").write.parquet(candidates_dir)
+        windows.join(item_windows.select("item_id", "reading", "window").distinct(), "window")
+        .groupBy("doc_key", "item_id", "reading").agg(F.count_distinct("window").alias("n"))
+        .join(per_item, ["item_id", "reading"]).where(F.col("n") >= min_coverage * F.col("n_windows"))
+        .select("doc_key", "item_id", "reading", "n_windows").write.parquet(candidates_dir)
     )
     candidates = spark.read.parquet(candidates_dir)
 
     texts = keyed.join(candidates.select("doc_key").distinct(), "doc_key", "left_semi").dropDuplicates(["doc_key"])
-    found = _placed(_tokenised(texts, "doc_key", "doc_id"), "doc_key", "doc_id").join(candidates, "doc_key")
-    asked = item_windows.select("item_id", "window", F.col("at").alias("item_at"), F.col("tokens").alias("asked"))
-    aligned = found.join(asked, ["item_id", "window"]).withColumn("shift", F.col("at") - F.col("item_at"))
-    ids = ["doc_key", "doc_id", "item_id", "n_windows"]
+    placed = _placed(_tokenised(texts, "doc_key", "doc_id"), "doc_key", "doc_id").drop("reading").dropDuplicates(["doc_key", "at", "window"])
+    found = placed.join(candidates, "doc_key")
+    asked = item_windows.select("item_id", "reading", "window", F.col("at").alias("item_at"), F.col("tokens").alias("asked"))
+    aligned = found.join(asked, ["item_id", "reading", "window"]).withColumn("shift", F.col("at") - F.col("item_at"))
+    ids = ["doc_key", "doc_id", "item_id", "reading", "n_windows"]
     slots = F.filter(F.arrays_zip("template", "tokens", "asked"), lambda s: s["template"].startswith("#"))
     # The windows of one copy share a shift; each copy is judged by its own slots.
     filled = aligned.select(*ids, "shift", "window", F.explode_outer(slots).alias("s"))
     consistent = (
-        filled.groupBy(*ids, "shift", F.lower("s.asked").alias("value"))
-        .agg(F.count_distinct(F.lower("s.tokens")).alias("n_values"), F.max((F.lower("s.asked") != F.lower("s.tokens")).cast("int")).alias("changed"))
+        filled.groupBy(*ids, "shift", _word(F.col("s.asked")).alias("value"))
+        .agg(F.count_distinct(_word(F.col("s.tokens"))).alias("n_values"), F.max((_word(F.col("s.asked")) != _word(F.col("s.tokens"))).cast("int")).alias("changed"))
         .groupBy(*ids, "shift").agg(F.max("n_values").alias("most"), F.coalesce(F.sum("changed"), F.lit(0)).alias("changed")).where("most <= 1")
     )
-    return (
-        aligned.join(consistent.select("doc_key", "item_id", "shift", "changed"), ["doc_key", "item_id", "shift"])
+    leaks = (
+        aligned.join(consistent.select("doc_key", "item_id", "reading", "shift", "changed"), ["doc_key", "item_id", "reading", "shift"])
         .groupBy(*ids).agg(F.count_distinct("window").alias("n_found"), F.min("changed").alias("n_changed"))
         .where(F.col("n_found") >= min_coverage * F.col("n_windows"))
     )
+    counts = F.struct("n_windows", "n_found", "n_changed")
+    best = F.max_by(counts, F.struct(F.col("n_found") / F.col("n_windows"), -F.col("reading")))
+    return leaks.groupBy("doc_key", "doc_id", "item_id").agg(best.alias("best")).select("doc_key", "doc_id", "item_id", "best.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
