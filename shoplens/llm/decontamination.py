@@ -8,6 +8,9 @@ five-token template windows occur there and its slots were filled consistently
 A capitalised word that opens a sentence may be a name or not. Texts are therefore
 read twice, once with such words as plain words and once as names, and a question
 leaks when either reading of it does.
+
+Questions that are too short for such windows, or have too few plain words in each,
+leak where their whole sequence of words and numbers occurs unchanged.
 """
 
 from __future__ import annotations
@@ -34,7 +37,8 @@ UNITS = (
 )
 NUMBER, NAME, UNIT = "#number", "#name", "#unit"
 _NAME_MARK, _OPENING_MARK = "\x01", "\x02"
-_NAME_IN_SENTENCE = r"(?<=[\p{Ll},;]\x20)(\p{Lu}[\p{Ll}\p{M}]+)(?!\p{L})"
+# Patterns below begin with what rules out most positions at once.
+_NAME_IN_SENTENCE = r"(?=\p{Lu})(?<=[\p{Ll},;]\x20)(\p{Lu}[\p{Ll}\p{M}]+)(?!\p{L})"
 #: Words that often open a sentence and are no names.
 _OPENERS = (
     "The|An|This|That|These|Those|There|Here|He|She|It|We|You|They|His|Her|Its|Our|Your|Their|My|"
@@ -42,14 +46,20 @@ _OPENERS = (
     "After|Before|During|While|Since|Until|Because|Although|And|But|Or|So|Then|Thus|Each|Every|All|Both|Some|Any|No|Not|"
     "Is|Are|Was|Were|Do|Does|Did|Has|Have|Had|Can|Could|Would|Should|Must"
 )
-_OPENING_NAME = rf"(?<![\p{{L}}\p{{M}}{_NAME_MARK}])(?!(?:{_OPENERS})(?!\p{{L}}))(\p{{Lu}}[\p{{Ll}}\p{{M}}]+)(?!\p{{L}})"
+_OPENING_NAME = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}{_NAME_MARK}])(?!(?:{_OPENERS})(?!\p{{L}}))(\p{{Lu}}[\p{{Ll}}\p{{M}}]+)(?!\p{{L}})"
+#: A letter of a script that puts no spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese), with its marks.
+_UNSPACED = r"(?=[^\x00-\u0DFF])[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}](?<=\p{L})\p{M}*"
 _TOKEN = f"[{_NAME_MARK}{_OPENING_MARK}]?" + r"[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+)*"
 
 
 def tokens_of(text: Column) -> Column:
-    """Words and numbers of a non-null text in order; names, and words that may be names, carry a mark in front."""
+    """Words and numbers of a non-null text in order; names, and words that may be names, carry a mark in front.
+
+    Where a script puts no spaces between words, each letter is a word.
+    """
     marked = F.regexp_replace(F.regexp_replace(text, _NAME_IN_SENTENCE, f"{_NAME_MARK}$1"), _OPENING_NAME, f"{_OPENING_MARK}$1")
-    return F.regexp_extract_all(marked, F.lit(f"({_TOKEN})"), F.lit(1))
+    spaced = F.when(text.rlike(_UNSPACED), F.regexp_replace(marked, f"({_UNSPACED})", " $1 ")).otherwise(marked)
+    return F.regexp_extract_all(spaced, F.lit(f"({_TOKEN})"), F.lit(1))
 
 
 def _word(token: Column) -> Column:
@@ -110,20 +120,54 @@ def _placed(rows: DataFrame, *ids: str) -> DataFrame:
     return rows.select(*ids, "reading", "tokens", "template", at).select(*ids, "reading", "at", "window", part("tokens"), part("template"))
 
 
+def _runs(words: Column, n: int) -> Column:
+    """A 64-bit hash per run of ``n`` words."""
+    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - n + 1), lambda i: F.xxhash64(F.slice(words, i, n)))
+    return F.when(F.size(words) < n, F.array().cast("array<bigint>")).otherwise(hashes)
+
+
+def _whole_leaks(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """Pairs of document and question whose whole sequence of ``words`` occurs there; each counts as one window.
+
+    The first words of a question lead to documents, and the rest is compared there.
+    """
+    spark = docs.sparkSession
+    line = lambda words: F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    head = F.slice("words", 1, WINDOW)
+    heads_dir = fresh_dir(spark, "benchmark-heads")
+    asked.select("item_id", line("words").alias("asked"), F.size(head).alias("n"), F.xxhash64(head).alias("head")).distinct().write.parquet(heads_dir)
+    heads = spark.read.parquet(heads_dir)
+    lengths = [r.n for r in heads.select("n").distinct().collect()]  # at most WINDOW of them
+
+    words = F.transform("tokens", _word)
+    runs = let(words, lambda w: F.array_distinct(F.concat(*[_runs(w, n) for n in lengths])))
+    pairs_dir = fresh_dir(spark, "benchmark-pairs")
+    in_docs = _tokenised(docs, "doc_key").select("doc_key", F.explode(runs).alias("head"))
+    in_docs.join(heads, "head").select("doc_key", "item_id", "asked").distinct().write.parquet(pairs_dir)
+    pairs = spark.read.parquet(pairs_dir)
+    texts = docs.join(pairs.select("doc_key").distinct(), "doc_key", "left_semi").dropDuplicates(["doc_key"])
+    lines = _tokenised(texts, "doc_key", "doc_id").select("doc_key", "doc_id", line(words).alias("line"))
+    found = lines.join(pairs, "doc_key").where(F.col("line").contains(F.col("asked"))).select("doc_key", "doc_id", "item_id").distinct()
+    return found.selectExpr("*", "0 AS reading", "1L AS n_windows", "1L AS n_found", "0L AS n_changed")
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Pairs of document and question that leaked into it.
 
     Returns ``doc_key`` (see ``_text_key``), ``doc_id``, ``item_id``, ``n_windows`` of the
     question, ``n_found`` and ``n_changed`` (slot values that differ), by the reading
     of the question of which the greatest share was found. Repeated rows count
-    once. Null and empty texts, and questions of fewer than ``WINDOW`` tokens, never match.
+    once. Questions without a window of ``PLAIN_WORDS`` plain words count as one window, their
+    whole text; one of a single word leaks into every document with that word. Texts without
+    words and numbers never match.
     """
     spark = docs.sparkSession
     # Stored first, so that Spark knows its size: small ones are broadcast, large ones are joined by a shuffle.
     items_dir = fresh_dir(spark, "benchmark-windows")
-    items = _tokenised(benchmark.select("item_id", "text").dropDuplicates(), "item_id")
+    rows = benchmark.select("item_id", "text").dropDuplicates().withColumn("item_key", F.xxhash64("item_id", "text"))
+    items = _tokenised(rows, "item_id", "item_key")
     plain = F.size(F.filter("template", lambda t: ~t.startswith("#")))
-    _placed(items, "item_id").where(plain >= PLAIN_WORDS).write.parquet(items_dir)
+    _placed(items, "item_id", "item_key").where(plain >= PLAIN_WORDS).write.parquet(items_dir)
     item_windows = spark.read.parquet(items_dir)
     per_item = item_windows.groupBy("item_id", "reading").agg(F.count_distinct("window").alias("n_windows"))
 
@@ -158,6 +202,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
         .groupBy(*ids).agg(F.count_distinct("window").alias("n_found"), F.min("changed").alias("n_changed"))
         .where(F.col("n_found") >= min_coverage * F.col("n_windows"))
     )
+    without_window = items.join(item_windows.select("item_key").distinct(), "item_key", "left_anti")
+    asked_whole = without_window.where(F.size("tokens") > 0).select("item_id", F.transform("tokens", _word).alias("words"))
+    if not asked_whole.isEmpty():
+        leaks = leaks.unionByName(_whole_leaks(keyed, asked_whole))
     counts = F.struct("n_windows", "n_found", "n_changed")
     best = F.max_by(counts, F.struct(F.col("n_found") / F.col("n_windows"), -F.col("reading")))
     return leaks.groupBy("doc_key", "doc_id", "item_id").agg(best.alias("best")).select("doc_key", "doc_id", "item_id", "best.*")
