@@ -1,8 +1,12 @@
 """Texts by which well-known licences are recognised: short notices and whole licences.
 
 Placeholders for names and years stand on copyright lines, which are ignored in comparisons.
+Full licences and the notices they ask for are rows of ``license_texts.jsonl``.
 """
 
+import json
+from importlib.resources import files
+
 _MIT_TERMS = """\
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -22,6 +26,8 @@ http://www.apache.org/licenses/LICENSE-2.0
 
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."""
 
+_STORED = [json.loads(line) for line in files(__package__).joinpath("license_texts.jsonl").read_text(encoding="utf-8").split("\n") if line]
+
 #: (licence, text) pairs; a licence may have several texts.
 KNOWN_TEXTS = (
     ("MIT", _MIT_TERMS),
@@ -37,4 +43,5 @@ KNOWN_TEXTS = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *((row["license_id"], row["text"]) for row in _STORED),
 )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +25,10 @@ SPELLINGS = (
     (r"https://", "http://"),
     (r"\bv(?:er)?\.?\x20?(?=\d)", "version "),
     (r"creative commons attribution", "cc by"),
+    (r"copyright owner", "copyright holder"),
+    (r"neither the name of\s[\s\S]{1,200}?\snor\s[\s\S]{1,20}?names\s[\s\S]{1,20}?contributors", "neither the name of the copyright holder nor the names of its contributors"),
 )
-_COPYRIGHT_LINE = r"(?m)^[^\n]*\bcopyright\x20(?:\(c\)|©|\d{4})[^\n]*$"
+_COPYRIGHT_LINE = r"(?m)^[^\n]*\bcopyright\x20(?:\(c\)|©|\d{4})[^\n]*$(?:\n[^\p{L}\n]*all rights reserved[^\p{L}\n]*$)?"
 
 
 def canonical_text(text: Column) -> Column:
@@ -47,12 +50,18 @@ def _paragraphs(text: Column) -> Column:
 
 
 def license_digests(spark: SparkSession, known: Iterable[tuple[str, str]] = KNOWN_TEXTS) -> DataFrame:
-    """``license_id``, ``text_no``, ``whole`` (digest of the text), ``n_parts`` and ``part`` (digest of a paragraph)."""
-    rows = F.explode(F.array(*[F.struct(F.lit(i).alias("text_no"), F.lit(k).alias("license_id"), F.lit(t).alias("text")) for i, (k, t) in enumerate(known)]))
-    texts = spark.range(1).select(rows.alias("k")).select("k.text_no", "k.license_id", canonical_text(F.col("k.text")).alias("t"))
+    """``license_id``, ``text_no``, ``whole`` (digest of the text), ``n_parts``, ``part`` (digest of a paragraph)
+    and ``wider`` (numbers of other licences' texts that hold all its paragraphs and more)."""
+    ids, texts = zip(*known)
+    table = pa.table({"text_no": pa.array(range(len(ids)), pa.int32()), "license_id": ids, "text": texts})
+    texts = spark.createDataFrame(table).select("text_no", "license_id", canonical_text(F.col("text")).alias("t"))
     parts = F.array_distinct(F.transform(_paragraphs(F.col("t")), _digest))
-    return texts.select("text_no", "license_id", _digest(F.col("t")).alias("whole"), parts.alias("parts")).select(
-        "text_no", "license_id", "whole", F.size("parts").alias("n_parts"), F.explode("parts").alias("part")
+    made = texts.select("text_no", "license_id", _digest(F.col("t")).alias("whole"), parts.alias("parts"))
+    other = made.select(F.col("text_no").alias("other_no"), F.col("license_id").alias("other_id"), F.col("parts").alias("other_parts"))
+    holds_all = (F.size(F.array_except("parts", "other_parts")) == 0) & (F.size("other_parts") > F.size("parts"))
+    wider = made.join(other, (F.col("license_id") != F.col("other_id")) & holds_all).groupBy("text_no").agg(F.collect_list("other_no").alias("wider"))
+    return made.join(wider, "text_no", "left").select(
+        "text_no", "license_id", "whole", F.size("parts").alias("n_parts"), F.explode("parts").alias("part"), F.coalesce("wider", F.array().cast("array<int>")).alias("wider")
     )
 
 
@@ -60,7 +69,8 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """``doc_id``, ``license_id`` and ``whole_text`` (nothing but the licence) for every licence found.
 
     ``known`` comes from ``license_digests``. One row per id and licence, also
-    for repeated rows. Null, empty and blank texts hold no licence.
+    for repeated rows. A licence all of whose paragraphs belong to a longer one that
+    was found in the same text is not listed beside it. Null, empty and blank texts hold no licence.
     """
 
     def digests(t: Column) -> Column:
@@ -71,10 +81,14 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     made = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(F.array(let(text, digests))).alias("d"))
     parts = made.select("doc_id", "text_key", F.col("d.whole").alias("doc_whole"), F.explode("d.parts").alias("part"))
     return (
-        parts.join(known, "part")
-        .groupBy("doc_id", "text_key", "license_id", "text_no", "n_parts")
+        parts.join(F.broadcast(known), "part")
+        .groupBy("doc_id", "text_key", "license_id", "text_no", "n_parts", "wider")
         .agg(F.count_distinct("part").alias("n"), F.max(F.col("doc_whole") == F.col("whole")).alias("whole_text"))
-        .where("n = n_parts").groupBy("doc_id", "license_id").agg(F.max("whole_text").alias("whole_text"))
+        .where("n = n_parts")
+        .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("license_id", "text_no", "wider", "whole_text")).alias("found"))
+        .select("doc_id", F.col("found.text_no").alias("all"), F.explode("found").alias("f"))
+        .where(~F.arrays_overlap("f.wider", "all")).select("doc_id", "f.license_id", "f.whole_text")
+        .groupBy("doc_id", "license_id").agg(F.max("whole_text").alias("whole_text"))
     )
 
 
