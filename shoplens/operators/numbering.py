@@ -32,12 +32,14 @@ def number_in_order(
     partition_cols: Sequence[str] = (),
     start: int = 0,
     buckets: int | None = None,
+    size_col: str | None = None,
 ) -> DataFrame:
     """Add ``index_col`` = start, start+1, ... in ``order_cols`` order within
     each ``partition_cols`` group (over the whole frame when there is none).
 
     Rows that tie on every order column get distinct numbers in an arbitrary
-    order among themselves.
+    order among themselves. ``size_col`` also gives every row the number of rows
+    of its group.
     """
     n = _bucket_count(df, buckets)
     keys = [*partition_cols, *order_cols]
@@ -58,8 +60,9 @@ def number_in_order(
     before = Window.partitionBy(*partition_cols).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    whole = [F.sum("_size").over(Window.partitionBy(*partition_cols)).alias(size_col)] if size_col else []
     offsets = sizes.select(
-        *partition_cols, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
+        *partition_cols, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"), *whole
     )
     return (
         local.join(offsets, [*partition_cols, "_bucket"])
