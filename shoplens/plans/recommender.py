@@ -76,13 +76,17 @@ def item_index(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFr
     return dense_index(firsts, "first_seq", "item_idx").select("item", "item_idx")
 
 
-def rating_matrix(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    """Coordinate cells ``user_idx, item_idx, rating``; repeated pairs are summed."""
+def rating_matrix(ratings: DataFrame, users: DataFrame, items: DataFrame, last_seq: bool = False) -> DataFrame:
+    """Coordinate cells ``user_idx, item_idx, rating``; repeated pairs are summed.
+
+    With ``last_seq`` each cell also has the ``seq`` of its last rating line.
+    """
+    last = [F.max("seq").alias("last_seq")] if last_seq else []
     return (
         ratings.join(users, "user")
         .join(items, "item")
         .groupBy("user_idx", "item_idx")
-        .agg(F.sum("rating").alias("rating"))
+        .agg(F.sum("rating").alias("rating"), *last)
     )
 
 
