@@ -25,6 +25,9 @@ MEMBER_LINES_SCHEMA = "line string"
 RATING_LINES_SCHEMA = "seq bigint, line string"
 ITEM_DOC_LINES_SCHEMA = "seq bigint, line string"
 
+# Text files that are loaded whole, and a click log delivered file by file.
+FILE_LINES_SCHEMA = "file_name string, line_no bigint, line string"
+
 # Text feed lines with their arrival time.
 TEXT_LINES_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp"
 
@@ -53,6 +56,8 @@ SCHEMAS = {
     "member_json": MEMBER_LINES_SCHEMA,
     "rating_lines": RATING_LINES_SCHEMA,
     "item_doc_lines": ITEM_DOC_LINES_SCHEMA,
+    "import_files": FILE_LINES_SCHEMA,
+    "ad_click_files": FILE_LINES_SCHEMA,
     "text_lines": TEXT_LINES_SCHEMA,
     "message_log": MESSAGE_LOG_SCHEMA,
     "offset_ledger": OFFSET_LEDGER_SCHEMA,
