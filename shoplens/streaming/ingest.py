@@ -24,7 +24,7 @@ from shoplens.plans.contacts import (
 )
 from shoplens.sources.tables import MESSAGE_LOG_SCHEMA, OFFSET_LEDGER_SCHEMA, read_named
 from shoplens.streaming.runner import run_to_end, start_stream, stream_table
-from shoplens.workspace import fresh_dir, is_folder
+from shoplens.workspace import fresh_dir, is_written
 
 
 class ContactIngest:
@@ -52,13 +52,13 @@ class ContactIngest:
 
     def starts(self, spark: SparkSession) -> DataFrame:
         """``partition_id, next_offset`` as the ledger stood when the job first ran."""
-        if not is_folder(spark, self.starts_dir):
+        if not is_written(spark, self.starts_dir):
             latest_commits(self.initial_ledger, self.group, self.topic).write.mode("overwrite").parquet(self.starts_dir)
         return spark.read.schema("partition_id int, next_offset bigint").parquet(self.starts_dir)
 
     def ledger_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The initial ledger plus this job's commits of earlier batches."""
-        if not is_folder(spark, self.ledger_dir):
+        if batch_id == 0:
             return self.initial_ledger
         own = spark.read.schema(OFFSET_LEDGER_SCHEMA + ", batch_id bigint").parquet(self.ledger_dir)
         return self.initial_ledger.unionByName(own.where(F.col("batch_id") < batch_id).drop("batch_id"))

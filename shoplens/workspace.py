@@ -44,6 +44,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(target) and files.getFileStatus(target).isDirectory()
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds the complete output of a Spark job; a crashed write leaves no mark."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can open a shared POSIX path."""
     if path.startswith("file://"):

@@ -11,7 +11,7 @@ import duckdb
 TABLES = [
     "stock_orders", "stock_lines", "calendar_days", "ad_click_lines", "text_lines",
     "message_log", "offset_ledger", "member_json", "roster", "cell_store",
-    "rating_lines", "item_doc_lines",
+    "rating_lines", "item_doc_lines", "import_files", "ad_click_files",
 ]
 
 
