@@ -36,6 +36,13 @@ def latest_names(cells: DataFrame) -> DataFrame:
     )
 
 
+def names_since(cells: DataFrame, since_ms: int) -> DataFrame:
+    """``id, name``: the newest ``info:name`` of each key written at or after ``since_ms``."""
+    fresh = cells.where((F.col("family") == "info") & (F.col("qualifier") == "name") & (F.col("version") >= since_ms))
+    newest = fresh.groupBy("row_key").agg(F.max_by("cell_value", "version").alias("value"))
+    return newest.select(be_bytes_to_int("row_key").cast("bigint").alias("id"), utf8_text("value").alias("name"))
+
+
 def name_cells(rows: DataFrame, key: str = "id", value: str = "name", family: str = "info", qualifier: str = "name", key_width: int = 8) -> DataFrame:
     """Cells for ``family:qualifier`` from rows with a non-null value, keyed by
     the integer ``key`` as big-endian bytes of ``key_width``."""
