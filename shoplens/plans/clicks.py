@@ -102,12 +102,16 @@ def keyed_click_sample(spark: SparkSession, tables: str, fraction: float = 0.5,
     return sample_by_key(lines, F.get(F.split("line", " ", 6), 3), fraction, seed)
 
 
-def sessions(clicks: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
-    """Each user's clicks cut into visits where more than ``gap_ms`` passes without one."""
+def with_session(clicks: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
+    """``clicks`` with ``_session``, which numbers each user's visits: a new one begins after more than ``gap_ms`` without a click."""
     by_time = Window.partitionBy("user").orderBy("ts")
     starts = F.coalesce((F.col("ts") - F.lag("ts").over(by_time) > gap_ms).cast("int"), F.lit(0))
-    numbered = clicks.withColumn("_new", starts).withColumn("_session", F.sum("_new").over(by_time))
-    return numbered.groupBy("user", "_session").agg(
+    return clicks.withColumn("_new", starts).withColumn("_session", F.sum("_new").over(by_time)).drop("_new")
+
+
+def sessions(clicks: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
+    """Each user's clicks cut into visits where more than ``gap_ms`` passes without one."""
+    return with_session(clicks, gap_ms).groupBy("user", "_session").agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("n_clicks"), F.count_distinct("ad").alias("n_ads"),
     ).drop("_session")
