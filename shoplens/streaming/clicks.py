@@ -2,8 +2,7 @@
 
 Click lines are parsed exactly as in the batch reports. Event time is ``ts``
 (epoch milliseconds, UTC). Windows are aligned to the epoch, so the results do
-not depend on how the log is cut into micro-batches; without a watermark late
-lines are never dropped.
+not depend on how the log is cut into micro-batches, and late lines are never dropped.
 """
 
 from __future__ import annotations
@@ -16,8 +15,7 @@ from shoplens.sources.clicks import parse_click_lines
 from shoplens.sources.tables import CLICK_LINES_SCHEMA
 from shoplens.streaming.runner import (
     SnapshotSink,
-    UpsertSink,
-    latest_by_key,
+    count_by_batch,
     latest_snapshot,
     run_to_end,
     start_stream,
@@ -58,22 +56,12 @@ def _clicks(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_ad_click_windows(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Clicks per ad over 6-second event-time windows sliding by 3 seconds."""
-    root = work or fresh_dir(spark, "stream-ad-windows")
-    query = start_stream(
-        windowed_ad_clicks(_clicks(spark, tables)), UpsertSink(f"{root}/out"), f"{root}/checkpoint", "update"
-    )
-    run_to_end(query)
-    return latest_by_key(spark, f"{root}/out", ["window_start", "ad"])
+    return count_by_batch(_clicks(spark, tables), windowed_ad_clicks, work or fresh_dir(spark, "stream-ad-windows"), "clicks")
 
 
 def stream_ad_bucket_histogram(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Clicks per 2-second interval of click time and ad bucket modulo ten."""
-    root = work or fresh_dir(spark, "stream-ad-buckets")
-    query = start_stream(
-        ad_bucket_histogram(_clicks(spark, tables)), UpsertSink(f"{root}/out"), f"{root}/checkpoint", "update"
-    )
-    run_to_end(query)
-    return latest_by_key(spark, f"{root}/out", ["batch_start", "bucket"])
+    return count_by_batch(_clicks(spark, tables), ad_bucket_histogram, work or fresh_dir(spark, "stream-ad-buckets"), "n")
 
 
 def stream_ad_top3_by_province(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:

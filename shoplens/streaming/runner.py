@@ -161,3 +161,17 @@ def latest_snapshot(spark: SparkSession, target: str) -> DataFrame:
 def all_batches(spark: SparkSession, target: str) -> DataFrame:
     """Every row written by every batch (append-mode sinks)."""
     return _batches(spark, target).drop("batch_id")
+
+
+def count_by_batch(
+    stream: DataFrame, counts: Callable[[DataFrame], DataFrame], work: str, value: str
+) -> DataFrame:
+    """Run ``stream`` to its end and return ``counts`` of all that has arrived, also in earlier runs.
+
+    Every micro-batch stores only its own counts under its id, and the column ``value``
+    is summed per remaining columns when the result is read. So no state is kept or
+    grows, nothing is too late, and a repeated batch replaces its own counts.
+    """
+    run_to_end(start_stream(stream, AppendSink(f"{work}/out", counts), f"{work}/checkpoint", "append"))
+    stored = all_batches(stream.sparkSession, f"{work}/out")
+    return stored.groupBy([c for c in stored.columns if c != value]).agg(F.sum(value).alias(value))

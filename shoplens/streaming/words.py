@@ -9,8 +9,9 @@ Four kinds of count, easy to confuse:
 
 Intervals and windows are taken on ``received_at`` (arrival time), aligned to
 the epoch, so results do not depend on how the input is cut into micro-batches.
-No watermark is set by default, so late rows are never dropped; pass one to
-bound the state kept for old windows (rows later than it are then dropped).
+The jobs store partial counts per micro-batch, so late rows are never dropped and no
+window stays in memory. The counting functions also run on a stream itself; there a
+watermark bounds the state of old windows, and rows later than it are dropped.
 """
 
 from __future__ import annotations
@@ -25,9 +26,8 @@ from shoplens.streaming.runner import (
     FILES_PER_BATCH,
     AppendSink,
     SnapshotSink,
-    UpsertSink,
     all_batches,
-    latest_by_key,
+    count_by_batch,
     latest_snapshot,
     run_to_end,
     start_or_reuse,
@@ -74,8 +74,8 @@ def running_totals(lines: DataFrame) -> DataFrame:
 
 def rank_within_batch(counts: DataFrame) -> DataFrame:
     """Number each interval's words from 1 by count descending, then word."""
-    w = Window.partitionBy("batch_start").orderBy(F.col("n").desc(), F.col("word"))
-    return counts.select("batch_start", F.row_number().over(w).cast("int").alias("rank"), "word", "n")
+    ranked = number_in_order(counts.withColumn("_less", -F.col("n")), ["_less", "word"], "rank", ["batch_start"], start=1)
+    return ranked.select("batch_start", F.col("rank").cast("int").alias("rank"), "word", "n")
 
 
 def preview_rows(counts: DataFrame, n: int = 10) -> DataFrame:
@@ -111,17 +111,9 @@ def _feed(spark: SparkSession, tables: str, max_files_per_trigger: int = FILES_P
     return stream_table(spark, tables, "text_lines", TEXT_LINES_SCHEMA, max_files_per_trigger)
 
 
-def _run_update(spark: SparkSession, stream: DataFrame, name: str, keys: list[str], work: str | None) -> DataFrame:
-    root = work or fresh_dir(spark, name)
-    query = start_stream(stream, UpsertSink(f"{root}/out"), f"{root}/checkpoint", "update")
-    run_to_end(query)
-    return latest_by_key(spark, f"{root}/out", keys)
-
-
 def stream_batch_word_count(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Word counts per 5-second interval of arrival, each interval on its own."""
-    counts = interval_word_counts(_feed(spark, tables), 5)
-    return _run_update(spark, counts, "stream-batch-words", ["batch_start", "word"], work)
+    return count_by_batch(_feed(spark, tables), interval_word_counts, work or fresh_dir(spark, "stream-batch-words"), "n")
 
 
 def stream_batch_sorted_word_count(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
@@ -136,8 +128,7 @@ def stream_preview(spark: SparkSession, tables: str, work: str | None = None, n:
 
 def stream_sliding_word_counts(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Word counts over 6-second windows sliding by 3 seconds."""
-    counts = sliding_word_counts(_feed(spark, tables), 6, 3)
-    return _run_update(spark, counts, "stream-sliding-words", ["window_start", "word"], work)
+    return count_by_batch(_feed(spark, tables), sliding_word_counts, work or fresh_dir(spark, "stream-sliding-words"), "n")
 
 
 def stream_running_totals(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
@@ -190,13 +181,7 @@ def spaced_and_han_words(line: Column) -> Column:
 
 
 def stream_word_frequencies(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
-    """Word frequencies of the feed, kept up to date batch by batch.
-
-    Each batch stores its own counts under its id and a replayed batch replaces
-    them, so no state grows and a restart counts nothing twice.
-    """
-    root = work or fresh_dir(spark, "word-frequencies")
+    """Word frequencies of the feed, kept up to date batch by batch."""
     counts = lambda batch: batch.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     found = _feed(spark, tables).select(F.explode(spaced_and_han_words(F.col("line"))).alias("word"))
-    run_to_end(start_stream(found, AppendSink(f"{root}/out", counts), f"{root}/checkpoint", "append"))
-    return all_batches(spark, f"{root}/out").groupBy("word").agg(F.sum("n").alias("n"))
+    return count_by_batch(found, counts, work or fresh_dir(spark, "word-frequencies"), "n")
