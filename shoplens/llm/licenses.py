@@ -1,9 +1,9 @@
 """Recognising known licences in documents by digests of canonical text.
 
-Both sides are brought to one form (case, punctuation, copyright lines and
+Both sides are brought to one form (case, punctuation, copyright notices and
 equivalent spellings), hashed and joined on the hash. A licence counts as found
-when the whole document is it, or when each of its paragraphs stands in the
-document as a paragraph or line of its own.
+when the whole document is it, however its lines are broken, or when each of its
+paragraphs stands in the document as a paragraph or line of its own.
 """
 
 from __future__ import annotations
@@ -24,17 +24,24 @@ SPELLINGS = (
     (r"noninfringement", "non-infringement"),
     (r"https://", "http://"),
     (r"\bv(?:er)?\.?\x20?(?=\d)", "version "),
-    (r"creative commons attribution", "cc by"),
-    (r"copyright owner", "copyright holder"),
+    (r"creative\s+commons\s+attribution", "cc by"),
+    (r"copyright\s+owner", "copyright holder"),
     (r"neither the name of\s[\s\S]{1,200}?\snor\s[\s\S]{1,20}?names\s[\s\S]{1,20}?contributors", "neither the name of the copyright holder nor the names of its contributors"),
 )
-_COPYRIGHT_LINE = r"(?m)^[^\n]*\bcopyright\x20(?:\(c\)|©|\d{4})[^\n]*$(?:\n[^\p{L}\n]*all rights reserved[^\p{L}\n]*$)?"
+#: How licences go on after a copyright notice, which tells its end where it has no line of its own.
+_AFTER_NOTICE = (
+    r"permission (?:is hereby|is granted|to use)|redistribution and use|this (?:software|program|library) (?:is|comes)|"
+    r"licensed under|everyone is permitted|all rights reserved|gnomovision comes"
+).replace(" ", r"\s")
+_COPYRIGHT_NOTICE = rf"\bcopyright\s(?:\(c\)|©|\d{{4}})[\s\S]{{0,200}}?(?=\b(?:{_AFTER_NOTICE}))(?:all rights reserved\.?)?"
+_COPYRIGHT_LINE = r"(?m)^[^\n]{0,100}\bcopyright\x20(?:\(c\)|©|\d{4})[^\n]{0,200}$(?:\n[^\p{L}\n]*all rights reserved[^\p{L}\n]*$)?"
 
 
 def canonical_text(text: Column) -> Column:
     """Lower-case words and numbers with single spaces; line breaks are kept."""
     out = F.regexp_replace(F.lower(text), r"\r\n?", "\n")
-    out = F.when(out.contains("copyright"), F.regexp_replace(out, _COPYRIGHT_LINE, "")).otherwise(out)
+    without_notice = F.regexp_replace(F.regexp_replace(out, _COPYRIGHT_NOTICE, ""), _COPYRIGHT_LINE, "")
+    out = F.when(out.contains("copyright"), without_notice).otherwise(out)
     for pattern, common in SPELLINGS:
         out = F.regexp_replace(out, pattern, common)
     return F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
@@ -50,7 +57,7 @@ def _paragraphs(text: Column) -> Column:
 
 
 def license_digests(spark: SparkSession, known: Iterable[tuple[str, str]] = KNOWN_TEXTS) -> DataFrame:
-    """``license_id``, ``text_no``, ``whole`` (digest of the text), ``n_parts``, ``part`` (digest of a paragraph)
+    """``license_id``, ``text_no``, ``whole`` (digest of the text), ``n_parts``, ``part`` (digest of a paragraph or of the whole text)
     and ``wider`` (numbers of other licences' texts that hold all its paragraphs and more)."""
     ids, texts = zip(*known)
     table = pa.table({"text_no": pa.array(range(len(ids)), pa.int32()), "license_id": ids, "text": texts})
@@ -61,7 +68,7 @@ def license_digests(spark: SparkSession, known: Iterable[tuple[str, str]] = KNOW
     holds_all = (F.size(F.array_except("parts", "other_parts")) == 0) & (F.size("other_parts") > F.size("parts"))
     wider = made.join(other, (F.col("license_id") != F.col("other_id")) & holds_all).groupBy("text_no").agg(F.collect_list("other_no").alias("wider"))
     return made.join(wider, "text_no", "left").select(
-        "text_no", "license_id", "whole", F.size("parts").alias("n_parts"), F.explode("parts").alias("part"), F.coalesce("wider", F.array().cast("array<int>")).alias("wider")
+        "text_no", "license_id", "whole", F.size("parts").alias("n_parts"), F.explode(F.array_union("parts", F.array("whole"))).alias("part"), F.coalesce("wider", F.array().cast("array<int>")).alias("wider")
     )
 
 
@@ -75,16 +82,19 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     def digests(t: Column) -> Column:
         pieces = F.filter(F.concat(F.split(t, "\n"), _paragraphs(t)), lambda p: F.btrim(p, F.lit(" \n")) != "")
-        return F.struct(_digest(t).alias("whole"), F.array_distinct(F.transform(pieces, _digest)).alias("parts"))
+        return F.array_distinct(F.concat(F.array(_digest(t)), F.transform(pieces, _digest)))
 
     text = canonical_text(F.coalesce("text", F.lit("")))
-    made = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(F.array(let(text, digests))).alias("d"))
-    parts = made.select("doc_id", "text_key", F.col("d.whole").alias("doc_whole"), F.explode("d.parts").alias("part"))
+    # The first digest is that of the whole text.
+    parts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(let(text, digests)).alias("at", "part"))
     return (
         parts.join(F.broadcast(known), "part")
         .groupBy("doc_id", "text_key", "license_id", "text_no", "n_parts", "wider")
-        .agg(F.count_distinct("part").alias("n"), F.max(F.col("doc_whole") == F.col("whole")).alias("whole_text"))
-        .where("n = n_parts")
+        .agg(
+            F.count_distinct(F.when(F.col("part") != F.col("whole"), F.col("part"))).alias("n"),
+            F.max(F.col("part") == F.col("whole")).alias("at_once"), F.max((F.col("at") == 0) & (F.col("part") == F.col("whole"))).alias("whole_text"),
+        )
+        .where("n = n_parts OR at_once")
         .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("license_id", "text_no", "wider", "whole_text")).alias("found"))
         .select("doc_id", F.col("found.text_no").alias("all"), F.explode("found").alias("f"))
         .where(~F.arrays_overlap("f.wider", "all")).select("doc_id", "f.license_id", "f.whole_text")

@@ -7,8 +7,8 @@ A sequence of pieces is the byte-pair encoding of its text if and only if every
 neighbours are the encoding of their own text. So encoding is a best-path search in
 which a step scores 0 if the neighbours fit and minus infinity if not. The state at a
 cut is the piece that reaches or crosses it. Each chunk yields the matrix of states
-that it can lead from and to; the matrices are combined in order, which fixes the
-states at all cuts, and each chunk is then traced back on its own.
+that it can lead from and to; neighbouring matrices are multiplied in rounds, which
+fixes the states at all cuts, and each chunk is then traced back on its own.
 """
 
 from __future__ import annotations
@@ -19,15 +19,19 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.llm.columns import read_table
 from shoplens.workspace import fresh_dir, ship_package
 
 LONG_CHARS = 65_536
 CHUNK_CHARS = 16_384
-_SPACE = "▁"
+#: Texts that are encoded and sent on together.
+ROWS_AT_ONCE = 500
+_TEXT, _DIGEST = "_whole_text", "_text_digest"
 State = tuple[int, int]
 
 
@@ -58,7 +62,7 @@ class PieceModel:
         """Whether two neighbouring pieces are the encoding of their text; nothing comes before the first one."""
         key = (before, piece)
         if key not in self._fits:
-            if len(self._fits) > 400_000:
+            if len(self._fits) > 100_000:
                 self._fits.clear()
             self._fits[key] = self.merged(before + piece) == [p for p in key if p]
         return self._fits[key]
@@ -117,17 +121,34 @@ class PieceModel:
         return [i for p in reversed(pieces) for i in self.ids_of(p)]
 
 
+def _product(left: dict, right: dict) -> dict:
+    """The states that two neighbouring matrices connect, each pair with the state between them."""
+    onward: dict[State, list[State]] = {}
+    for middle, goal in right:
+        onward.setdefault(middle, []).append(goal)
+    return {(start, goal): middle for start, middle in left for goal in onward.get(middle, ())}
+
+
 def chosen_states(matrices: list[list[tuple[State, State]]]) -> list[tuple[State, State]]:
-    """The one path through the matrices of a text's chunks: a state before and after each."""
-    reached = [{s for s, _ in matrices[0]}]
-    for m in matrices:
-        reached.append({b for a, b in m if a in reached[-1]})
-    (goal,), path = reached.pop(), []
-    for m, here in zip(reversed(matrices), reversed(reached)):
-        (start,) = {a for a, b in m if b == goal and a in here}
-        path.append((start, goal))
-        goal = start
-    return path[::-1]
+    """The one path through the matrices of a text's chunks: a state before and after each.
+
+    Neighbours are multiplied until one matrix is left, in as many rounds as its number of
+    chunks has bits. Its only entry is then split the same way back.
+    """
+    rounds = [[dict.fromkeys(m) for m in matrices]]
+    while len(rounds[-1]) > 1:
+        last = rounds[-1]
+        rounds.append([_product(*last[k : k + 2]) if k + 1 < len(last) else last[k] for k in range(0, len(last), 2)])
+    (whole,) = rounds[-1]
+    (entry,) = whole
+    path = [entry]
+    for above, below in zip(rounds[:0:-1], rounds[-2::-1]):
+        halves = []
+        for k, (start, goal) in enumerate(path):
+            middle = above[k][start, goal]
+            halves += [(start, middle), (middle, goal)] if 2 * k + 1 < len(below) else [(start, goal)]
+        path = halves
+    return path
 
 
 @lru_cache(maxsize=2)
@@ -136,11 +157,20 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def _encode_short(path: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = piece_model(path).library.encode
-        for b in batches:
-            yield b.drop(columns="text").assign(ids=[np.array(encode(t), np.int32) for t in b["text"]])
+def _encode_short(path: str, check: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library = piece_model(path).library
+        for b in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, len(b), ROWS_AT_ONCE)):
+            ids, same = [], []
+            for text in b[_TEXT].to_pylist():
+                found = library.encode(text)
+                ids.append(np.array(found, np.int32))
+                if check:
+                    same.append(library.decode(found) == text)
+            ends = np.cumsum([0] + [len(i) for i in ids]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+            columns = b.drop_columns([_TEXT]).append_column("ids", lists)
+            yield columns.append_column("round_trip", pa.array(same)) if check else columns
 
     return run
 
@@ -193,31 +223,37 @@ def _traces(path: str):
     return run
 
 
-def encode_pieces(docs: DataFrame, model: str, long_chars: int = LONG_CHARS, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, long_chars: int = LONG_CHARS, chunk_chars: int = CHUNK_CHARS, check: bool = False) -> DataFrame:
     """``docs`` with ``ids`` (array of int), the library's ids of each whole text, in place of any column of that name.
 
     ``model`` is the file of a byte-pair model with byte fallback. Null and empty
-    texts have no ids. Repeated rows stay. Equal long texts are encoded once.
+    texts have no ids. Repeated rows stay. Equal long texts are encoded once. With
+    ``check``, ``round_trip`` tells whether the ids decode to the text.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "ids"])
-    texts = docs.select(row.alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    is_long = F.length("text") > long_chars
-    row_type = texts.schema["row"].dataType.simpleString()
-    encoded = texts.where(~is_long).mapInPandas(_encode_short(model), f"row {row_type}, ids array<int>")
+    added = ["ids", "round_trip"] if check else ["ids"]
+    texts = docs.drop(*added).withColumn(_TEXT, F.coalesce("text", F.lit("")))
+    is_long = F.length(_TEXT) > long_chars
+    schema = texts.drop(_TEXT).schema.add("ids", T.ArrayType(T.IntegerType()))
+    encoded = texts.where(~is_long).mapInArrow(_encode_short(model, check), schema.add("round_trip", T.BooleanType()) if check else schema)
 
-    long = texts.where(is_long).withColumn("digest", F.sha2("text", 256))
+    long = texts.where(is_long).withColumn(_DIGEST, F.sha2(_TEXT, 256))
     chunks_dir, states_dir = fresh_dir(spark, "piece-chunks"), fresh_dir(spark, "piece-states")
-    long.select("digest", "text").dropDuplicates(["digest"]).mapInPandas(
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    long.select(F.col(_DIGEST).alias("digest"), F.col(_TEXT).alias("text")).dropDuplicates(["digest"]).mapInPandas(
         _cut_texts(model, chunk_chars), "digest string, k int, left int, cut int, stop int, chunk string"
     ).write.parquet(chunks_dir)
-    chunks = spark.read.parquet(chunks_dir).repartition("digest", "k")
+    # With their number given, Spark does not merge the few small chunks into one task.
+    chunks = spark.read.parquet(chunks_dir).repartition(parts, "digest", "k")
     chunks.mapInPandas(_matrices(model), f"digest string, k int, states {_STATES}").write.parquet(states_dir)
     chosen = spark.read.parquet(states_dir).groupBy("digest").applyInPandas(_choose, "digest string, k int, a int, b int, c int, d int")
     traced = chunks.join(chosen, ["digest", "k"]).mapInPandas(_traces(model), "digest string, k int, ids array<int>")
-    whole = traced.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("k", "ids"))).alias("c")).select("digest", F.flatten("c.ids").alias("ids"))
-    return encoded.unionByName(long.join(whole, "digest").select("row", "ids")).select("row.*", "ids")
+    whole = traced.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("k", "ids"))).alias("c")).select(F.col("digest").alias(_DIGEST), F.flatten("c.ids").alias("ids"))
+    found = long.join(whole, _DIGEST)
+    if check:
+        found = decode_pieces(found, model).withColumn("round_trip", F.col("decoded") == F.col(_TEXT))
+    return encoded.unionByName(found.select(*encoded.columns))
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
@@ -239,6 +275,5 @@ def piece_report(spark: SparkSession, folder: str, model: str = "") -> DataFrame
     """
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    back = decode_pieces(encode_pieces(docs, path), path)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return back.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", same.alias("round_trip"))
+    found = encode_pieces(docs, path, check=True)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "round_trip")

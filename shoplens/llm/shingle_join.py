@@ -37,6 +37,8 @@ HEAD_CHOICES = 4
 MIN_PERCENT = 75
 #: 64-bit words of parity bits per set, by which most pairs are ruled out unread.
 PARITY_WORDS = 16
+#: Shingles that are packed together, that one bucket should hold, and sets that are sent on together.
+PACKED_AT_ONCE, PER_BUCKET, SETS_AT_ONCE = 1 << 20, 1 << 20, 500
 
 
 def _least_common(n: np.ndarray | int):
@@ -63,19 +65,26 @@ def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _deal_fronts(buckets: int):
     """Fronts of the sets, packed by the bucket of each shingle; sets met before in the task are left out."""
 
+    def pack(ids: list[int], sizes: list[int], fronts: list[np.ndarray]) -> pd.DataFrame:
+        owner = np.repeat(np.arange(len(ids), dtype=np.int32), [len(f) for f in fronts])
+        return _packed(np.concatenate(fronts), owner, np.array(ids), np.array(sizes), buckets)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         met: set[int] = set()
+        ids, sizes, fronts, held = [], [], [], 0
         for b in batches:
-            ids, sizes, fronts = [], [], []
             for s in shingle_sets(b["text"]):
                 if len(s) and (d := set_digest(s)) not in met:
                     met.add(d)
                     ids.append(d)
                     sizes.append(len(s))
-                    fronts.append(s[: _front(len(s))])
-            if ids:
-                owner = np.repeat(np.arange(len(ids), dtype=np.int32), [len(f) for f in fronts])
-                yield _packed(np.concatenate(fronts), owner, np.array(ids), np.array(sizes), buckets)
+                    fronts.append(s[: _front(len(s))].copy())  # not the whole set
+                    held += len(fronts[-1])
+                    if held > PACKED_AT_ONCE:
+                        yield pack(ids, sizes, fronts)
+                        ids, sizes, fronts, held = [], [], [], 0
+        if ids:
+            yield pack(ids, sizes, fronts)
 
     return run
 
@@ -136,7 +145,7 @@ def _pointers(shared: DataFrame) -> DataFrame:
 
 
 def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for b in batches:
+    for b in (b[k : k + SETS_AT_ONCE] for b in batches for k in range(0, len(b), SETS_AT_ONCE)):
         sets = list(shingle_sets(b["text"]))
         parity = [np.packbits(np.bincount((s % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1).view(np.int64) for s in sets]
         columns = {f"p{k}": [int(p[k]) for p in parity] for k in range(PARITY_WORDS)}
@@ -170,16 +179,10 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * F.col("common") >= MIN_PERCENT * (F.col("total") - F.col("common"))).select("a", "b")
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
-
-    ``component_id`` is the smallest ``doc_id`` that similar documents lead to.
-    Texts without words link with nothing. Repeated rows stay and share a
-    component. Rows without an id take part; alone, they have no component id.
-    """
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component, component_id`` of every row; ``component`` names the group."""
     spark = docs.sparkSession
     ship_package(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def saved(df: DataFrame, name: str) -> DataFrame:
         folder = fresh_dir(spark, name)
@@ -189,6 +192,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     nodes = saved(texts.mapInPandas(_summaries, "doc_id long, text_key long, n_shingles long, set_id long"), "shingle-nodes")
 
+    shingles = nodes.agg(F.sum("n_shingles")).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-shingles // PER_BUCKET))
     fronts = texts.select("text").mapInPandas(_deal_fronts(buckets), _PACKED).repartition(buckets, "bucket")
     shared = fronts.groupBy("bucket").applyInPandas(_shared, "token long, set_id long, n int, held long")
     pointers = saved(_pointers(shared), "shingle-pointers")
@@ -219,17 +224,34 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         groups = saved(connected_components(links.unionByName(late)), "shingle-groups")
 
     member = nodes.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    lowest = member.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    grouped = member.join(lowest, "component", "left")
+    # Stored, so that Spark can split the rows of a large group when it joins them.
+    lowest = saved(member.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id")), "shingle-lowest")
     alone = F.col("n_shingles") == 0
-    return grouped.select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    return member.join(lowest, "component", "left").withColumn("component_id", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")))
+
+
+def similar_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
+
+    ``component_id`` is the smallest ``doc_id`` that similar documents lead to.
+    Texts without words link with nothing. Repeated rows stay and share a
+    component. Rows without an id take part; alone, they have no component id.
+    """
+    return _grouped(docs).select("doc_id", "n_shingles", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their group, once each; rows without an id stay."""
-    keep = similar_groups(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.join(keep, docs["doc_id"] == keep["_kept"], "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where(F.col("doc_id").isNull()))
+    """One row of each group: the smallest id, of several texts with that id any one.
+
+    Texts without words are groups of their own, repeated rows one row. Rows without an id stay.
+    """
+    known = _grouped(docs).where("doc_id = component_id")
+    own = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_key"))  # the group of a text without words
+    kept = known.groupBy("component", own.alias("own")).agg(F.min(F.struct("doc_id", "text_key")).alias("kept")).select("kept.*")
+    kept = kept.select(F.col("doc_id").alias("_kept"), F.col("text_key").alias("_key")).distinct()
+    keyed = docs.withColumn("_text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+    named = keyed.join(kept, (keyed["doc_id"] == kept["_kept"]) & (keyed["_text_key"] == kept["_key"]), "left_semi")
+    return named.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key").unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def similar_document_report(spark: SparkSession, folder: str) -> DataFrame:

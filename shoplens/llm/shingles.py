@@ -55,7 +55,8 @@ def _sets(texts: list[bytes]) -> Iterator[np.ndarray]:
     sums, (_, down) = prefix_sums(data), powers(len(data))
     words = mix((sums[ends] - sums[starts]) * down[starts])
     k = SHINGLE_WORDS
-    runs = sum((words[i : len(words) - k + 1 + i] * _WEIGHTS[i] for i in range(k)), np.zeros(max(len(words) - k + 1, 0), np.uint64))
+    n = max(len(words) - k + 1, 0)
+    runs = sum((words[i : n + i] * _WEIGHTS[i] for i in range(k)), np.zeros(n, np.uint64))
     bounds = np.searchsorted(starts, np.cumsum([1] + [len(t) + 1 for t in texts]))
     for a, b in zip(bounds[:-1], bounds[1:]):
         if b - a >= k:

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.binary import utf8_text
 from shoplens.llm.columns import read_table
 from shoplens.llm.shingles import mix, powers, prefix_sums
 from shoplens.workspace import fresh_dir, ship_package
@@ -224,5 +225,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document repeats elsewhere, and a digest of what remains."""
-    return remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+    """How much of each document repeats elsewhere, and what remains of it.
+
+    ``kept_text`` is the remaining text; a character that a cut went through is replaced.
+    """
+    found = remove_repeats(read_table(spark, folder, "documents"))
+    return found.withColumn("kept_text", utf8_text("kept")).drop("kept")

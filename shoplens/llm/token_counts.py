@@ -71,7 +71,9 @@ def _spliced(texts: DataFrame, path: str, piece: int, overlap: int) -> DataFrame
     pieces = texts.select("digest", "text", F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("k")).select(
         "digest", (F.col("k") * step).alias("start"), F.expr(f"substring(text, k * {step} + 1, {piece})").alias("piece")
     )
-    read = pieces.repartition("digest", "start").mapInPandas(
+    # With their number given, Spark does not merge the few small pieces into one task.
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    read = pieces.repartition(parts, "digest", "start").mapInPandas(
         _read_pieces(path, overlap),
         "digest string, start int, head array<int>, head_n array<int>, tail array<int>, tail_n array<int>, n int",
     )

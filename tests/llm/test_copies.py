@@ -58,6 +58,13 @@ def test_one_document_of_each_group_stays(spark):
     assert shingle_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_other_texts_with_the_same_id_stay(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, text), (2, text + " x"), (2, "quite another text"), (2, ""), (2, None), (3, "quite another text"), (3, "")]
+    kept = shingle_join.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == [(1, text), (2, ""), (2, "quite another text"), (3, "")]
+
+
 def _without_repeats(rows, length=400):
     texts = [(t or "").encode() for _, t in rows]
     seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))

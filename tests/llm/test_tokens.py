@@ -97,3 +97,6 @@ def test_encoding_and_decoding_whole_tables(spark, vocabularies):
     library = pieces.piece_model(path).library
     assert len(got) == len(rows)
     assert all(list(r.ids) == library.encode(r.text or "") and r.decoded == (r.text or "") for r in got)
+    checked = pieces.encode_pieces(docs, path, 500, 100, check=True)
+    assert [r.round_trip for r in checked.collect()] == [True] * len(rows)
+    assert pieces.encode_pieces(docs.limit(0), path).count() == 0
