@@ -6,9 +6,10 @@ reached in every file, so it picks up new files and lines appended to known
 files, and a restart from the checkpoint continues exactly after the last
 delivered line. Only complete lines (ending in a newline) are delivered.
 
-Each micro-batch is split into byte ranges of at most ``splitBytes`` that the
-executors read in parallel; a range that starts mid-line skips to the next
-line, and a line crossing the range end belongs to the range it starts in.
+Each micro-batch is split into byte ranges that the executors read in parallel.
+Small files share a task, which reads at most ``splitBytes``. A range that starts
+mid-line skips to the next line, and a line crossing the range end belongs to the
+range it starts in.
 The folder must be visible to every executor at the same path.
 """
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -23,7 +25,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from shoplens.workspace import ship_package
 
 SOURCE_NAME = "shoplens_lines"
-DEFAULT_SPLIT_BYTES = 64 * 1024 * 1024
+DEFAULT_SPLIT_BYTES = 16 * 1024 * 1024
 
 
 def _files(root: str) -> list[str]:
@@ -54,15 +56,21 @@ def _complete_end(path: str, size: int) -> int:
     return 0
 
 
-class LineRange(InputPartition):
+class LineRange(NamedTuple):
     """Bytes ``[start, end)`` of one file; ``floor`` is where complete lines begin."""
 
-    def __init__(self, path: str, floor: int, start: int, end: int, stop: int):
-        self.path = path
-        self.floor = floor
-        self.start = start
-        self.end = end
-        self.stop = stop
+    path: str
+    floor: int
+    start: int
+    end: int
+    stop: int
+
+
+class LineRanges(InputPartition):
+    """The ranges that one task reads."""
+
+    def __init__(self, ranges: list[LineRange]):
+        self.ranges = ranges
 
 
 class LineFilesReader(DataSourceStreamReader):
@@ -84,24 +92,33 @@ class LineFilesReader(DataSourceStreamReader):
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         done = start.get("files", {})
         parts: list[InputPartition] = []
+        ranges, room = [], self.split_bytes
         for path, stop in sorted(end.get("files", {}).items()):
             begin = int(done.get(path, 0))
             pos = begin
             while pos < stop:
-                upto = min(stop, pos + self.split_bytes)
-                parts.append(LineRange(path, begin, pos, upto, stop))
+                upto = min(stop, pos + room)
+                ranges.append(LineRange(path, begin, pos, upto, stop))
+                room -= upto - pos
                 pos = upto
-        return parts
-
-    def read(self, partition: LineRange) -> Iterator[tuple]:
-        with open(partition.path, "rb") as fh:
-            pos = partition.start
-            if pos > partition.floor:
+                if not room:
+                    parts.append(LineRanges(ranges))
+                    ranges, room = [], self.split_bytes
+        return parts + [LineRanges(ranges)] if ranges else parts
+
+    def read(self, partition: LineRanges) -> Iterator[tuple]:
+        for part in partition.ranges:
+            yield from self._lines(part)
+
+    def _lines(self, part: LineRange) -> Iterator[tuple]:
+        with open(part.path, "rb") as fh:
+            pos = part.start
+            if pos > part.floor:
                 fh.seek(pos - 1)
                 pos += len(fh.readline()) - 1
             else:
                 fh.seek(pos)
-            while pos < partition.end and pos < partition.stop:
+            while pos < part.end and pos < part.stop:
                 raw = fh.readline()
                 if not raw:
                     break

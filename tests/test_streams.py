@@ -22,7 +22,7 @@ from shoplens.streaming.runner import (
     start_stream,
     stream_files,
 )
-from shoplens.streaming.sources import line_files_stream, socket_lines
+from shoplens.streaming.sources import LineFilesReader, line_files_stream, socket_lines
 
 T0 = dt.datetime(2024, 3, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -96,6 +96,21 @@ def test_line_source_resumes_and_splits_lines_exactly(spark, scratch):
     assert got == sorted(first + ["zeta", "eta"])
 
 
+def test_small_files_share_a_task(scratch):
+    # Made-up lines in many small files.
+    lines = {f"{n}.txt": [f"{n} {k} δ" for k in range(n % 4)] for n in range(60)}
+    for name, rows in lines.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as fh:
+            fh.writelines(f"{row}\n" for row in rows)
+    size = sum(os.path.getsize(f"{scratch}/{name}") for name in lines)
+    want = sorted(row for rows in lines.values() for row in rows)
+    for split, tasks in ((10_000, 1), (100, -(-size // 100))):
+        reader = LineFilesReader({"path": scratch, "splitBytes": str(split)})
+        parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
+        assert len(parts) == tasks
+        assert sorted(row for part in parts for (row,) in reader.read(part)) == want
+
+
 def test_contact_ingest_restart_gives_each_record_once(spark, scratch):
     # Made-up contact records split over two arrivals of the log.
     rows = [("contacts", 0, o, bytearray(b"n"), bytearray(f"n{o}\tc#{o}\t0".encode()), T0) for o in range(8)]
