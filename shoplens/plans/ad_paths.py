@@ -9,9 +9,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.plans.clicks import with_session
-from shoplens.sources.clicks import parse_click_lines, read_click_lines
-from shoplens.sources.tables import table_path
+from shoplens.plans.clicks import clicks_by_user, with_session
 from shoplens.workspace import fresh_dir
 
 
@@ -43,7 +41,6 @@ def frequent_paths(sequences: DataFrame, share: str = "0.002") -> DataFrame:
 
 def frequent_ad_paths(spark: SparkSession, tables: str) -> DataFrame:
     """Paths of ads that at least 0.2 percent of all visits contain."""
-    clicks = parse_click_lines(read_click_lines(spark, table_path(tables, "ad_click_lines")))
     folder = fresh_dir(spark, "visits")
-    visit_sequences(clicks).write.parquet(folder)
+    visit_sequences(clicks_by_user(spark, tables)).write.parquet(folder)
     return frequent_paths(spark.read.parquet(folder))

@@ -9,6 +9,8 @@ skew never reaches a reducer.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -102,6 +104,13 @@ def keyed_click_sample(spark: SparkSession, tables: str, fraction: float = 0.5,
     return sample_by_key(lines, F.get(F.split("line", " ", 6), 3), fraction, seed)
 
 
+def clicks_by_user(spark: SparkSession, tables: str, lines_per_task: int = 500_000) -> DataFrame:
+    """Typed clicks with all of a user's in one task; the tasks grow in number with the log, not in size."""
+    lines = _lines(spark, tables)
+    tasks = max(spark.sparkContext.defaultParallelism, ceil(lines.count() / lines_per_task))
+    return parse_click_lines(lines).repartition(tasks, "user")
+
+
 def with_session(clicks: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     """``clicks`` with ``_session``, which numbers each user's visits: a new one begins after more than ``gap_ms`` without a click."""
     by_time = Window.partitionBy("user").orderBy("ts")
@@ -119,4 +128,4 @@ def sessions(clicks: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
 
 def click_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Visits of every user: start, end, clicks and distinct ads."""
-    return sessions(parse_click_lines(read_click_lines(spark, table_path(tables, "ad_click_lines"))))
+    return sessions(clicks_by_user(spark, tables))
