@@ -11,6 +11,7 @@ import json
 import re
 from functools import lru_cache
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 
@@ -19,35 +20,58 @@ REMEMBERED_WORDS = 1_000_000
 _WIDE_GAP = re.compile(r" \s|\s ")
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+_LATIN_WORD = re.compile("[A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
 
 
 class _Known(dict):
     """Packed ids (little-endian unsigned 32-bit) by word; unknown words are encoded on first use.
 
-    A closing mark after a letter is a token of its own, and where the tokenizer
-    lowers case, a capitalised word has the ids of the plain one. Such words are
-    put together from known parts.
+    Closing marks after a letter are tokens of their own, so such a word is put
+    together from known parts. Where the tokenizer lowers case, a word of Latin
+    letters goes straight to its model: each letter has one normal form.
     """
 
     def __init__(self, tokenizer, lead: str, lowers: bool):
         super().__init__()
-        self._tokenizer, self._lead, self._lowers = tokenizer, lead, lowers
-        self._marks = {m: encode_whole(tokenizer, m) for m in ",.;:!?"}
+        self._tokenizer, self._lead, self._model = tokenizer, lead, tokenizer.model
+        self._letters = _letter_forms(tokenizer) if lowers else {}
+        self._marks: dict[str, bytes] = {}
+        self._specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in self._marks and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self._marks[word[-1]]
-        elif self._lowers and word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
+        stem = word.rstrip(punctuation)
+        if any(s in word for s in self._specials):
+            ids = encode_whole(self._tokenizer, self._lead + word)
+        elif stem != word and stem[-1:].lower().isalpha():  # İ, lowered, ends in an accent
+            marks = word[len(stem) :]
+            if marks not in self._marks:
+                self._marks[marks] = encode_whole(self._tokenizer, marks)
+            ids = self[stem] + self._marks[marks]
+        elif self._letters and _LATIN_WORD.fullmatch(word):
+            ids = _packed([t.id for t in self._model.tokenize(word.translate(self._letters))])
         else:
             ids = encode_whole(self._tokenizer, self._lead + word)
         self[word] = ids
         return ids
 
+    def clear(self) -> None:
+        super().clear()
+        self._marks.clear()
+
+
+def _letter_forms(tokenizer) -> dict[int, str]:
+    """Each Latin letter as the tokenizer's model sees it, by code point."""
+    normal, cut = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    return {ord(c): cut(normal(c))[0][0] for c in map(chr, range(256)) if c.isalpha()}
+
+
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, dtype="<u4").tobytes()
+
 
 def encode_whole(tokenizer, text: str) -> bytes:
     """The library's ids of a text, packed."""
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def _kind(tokenizer) -> str:

@@ -38,6 +38,23 @@ def test_remembered_words_give_the_ids_of_the_whole_text(vocabularies, name):
         assert encoder.packed(text) == vocabulary.encode_whole(encoder.tokenizer, text), repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_marks_after_any_letter_or_special_string_keep_the_ids(vocabularies, name):
+    encoder = vocabulary.TextEncoder(f"{vocabularies}/{name}")
+    words = ["İ", "I", "ß", "µ", "ªÀÿ", "Straße", "don't", "<|endoftext|>", "a<|endoftext|>b", "漢", "x1"]
+    for text in [f"{lead}{w}{marks}" for lead in ("", "so ") for w in words for marks in ("", ",", "###", "'", "...\"", "|>")]:
+        assert encoder.packed(text) == vocabulary.encode_whole(encoder.tokenizer, text), repr(text)
+
+
+def test_new_latin_words_skip_the_steps_that_normalise_text(vocabularies, monkeypatch):
+    encoder = vocabulary.TextEncoder(f"{vocabularies}/word_bpe_49k.json")
+    text = " ".join(f"{a}{b}été{end}" for a in "ABCdef" for b in "xyzÄö" for end in ("", ".", "###"))
+    whole, calls = vocabulary.encode_whole, []
+    monkeypatch.setattr(vocabulary, "encode_whole", lambda tokenizer, t: calls.append(t) or whole(tokenizer, t))
+    assert encoder.packed(text) == whole(encoder.tokenizer, text)
+    assert sorted(calls) == ["###", "."]
+
+
 def test_long_texts_are_counted_as_a_whole(spark, vocabularies):
     path = f"{vocabularies}/byte_bpe_50k.json"
     texts = _random_texts(12, 2000) + ["x" * 3000, "ab " * 50 + "y" * 900 + " c" * 300, " " * 2000, "", None, "word " * 900, "word " * 900]
