frequent_ad_paths: shuffle counts of paths, not visits

Symptom: The search for paths shuffled every visit once for each frequent ad that it holds, 281 MB in all for 30 MB of click log.
Evidence: One stage wrote 216 of these 281 MB, the rest of a visit after each ad, and the next read up to 111 MB in one task; four of five visits have a single moment and can't hold a path.
Fix: Only visits of two or more moments are searched, and PrefixSpan counts paths within each task at every length instead of gathering visits by ad.
Effect: at 1 GB of input CPU 1069 -> 728 s, shuffle 2.70 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.99 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 497 -> 50 MB; at 6 GB of input CPU 4345 -> 2635 s, shuffle 2.96 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 12.96 -> 5.96 GB, longest task 101 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1100 -> 724 s, shuffle 2.70 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.99 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 657 -> 50 MB.

@@ -28,13 +28,16 @@ def frequent_paths(sequences: DataFrame, share: str = "0.002") -> DataFrame:
 
     Other clicks may lie in between, and an ad may recur. ``sequences`` is read several times.
     """
-    total = sequences.count()
-    if not total:
+    least = max(1, ceil(Fraction(share) * sequences.count()))
+    # A visit of one moment holds no path; it only counts towards the share.
+    longer = sequences.where(F.size("sequence") > 1)
+    n_longer = longer.count()
+    if n_longer < least:
         return sequences.sparkSession.createDataFrame([], "path array<string>, sessions bigint")
-    least = max(1, ceil(Fraction(share) * total))
-    # Half a visit less, so that rounding can't ask for one more than the share does.
-    miner = PrefixSpan(minSupport=(least - 0.5) / total, maxPatternLength=2**31 - 1)
-    found = miner.findFrequentSequentialPatterns(sequences)
+    # Half a visit less, so that rounding can't ask for one more than the share does. With the smallest
+    # local part, tasks count paths where the visits lie and shuffle these counts instead of the visits.
+    miner = PrefixSpan(minSupport=(least - 0.5) / n_longer, maxPatternLength=2**31 - 1, maxLocalProjDBSize=1)
+    found = miner.findFrequentSequentialPatterns(longer)
     one_by_one = F.forall("sequence", lambda moment: F.size(moment) == 1)
     return found.where((F.size("sequence") > 1) & one_by_one).select(F.flatten("sequence").alias("path"), F.col("freq").alias("sessions"))
 

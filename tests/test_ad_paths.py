@@ -39,6 +39,15 @@ def test_paths_equal_counting_all_of_them(spark):
     assert ad_paths.frequent_paths(sequences.limit(0)).count() == 0
 
 
+def test_only_counts_of_paths_are_shuffled(spark):
+    visits = [[["a"], ["b"], ["a"]]] * 3 + [[["a", "b"]]] * 2 + [[["a"]]] * 4 + [[]]  # made-up visits, most of a single moment
+    sequences = spark.createDataFrame([(v,) for v in visits], "sequence array<array<string>>").cache()
+    paths = ad_paths.frequent_paths(sequences, "0.3")
+    assert {tuple(r.path): r.sessions for r in paths.collect()} == {("a", "b"): 3, ("b", "a"): 3, ("a", "a"): 3, ("a", "b", "a"): 3}
+    assert "ShuffledRDD" not in paths._jdf.queryExecution().toRdd().toDebugString()
+    assert ad_paths.frequent_paths(sequences, "0.31").count() == 0
+
+
 def test_clicks_at_the_moment_of_barring_still_count(spark):
     day = 86_400_000
     rows = [(k, "u", "a") for k in (1, 2, 3, 3, 4)] + [(3, "u", "b"), (day + 1, "u", "b"), (9, "v", "a"), (day, "v", "a"), (day + 1, "v", "a")]
