@@ -22,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from shoplens.workspace import ship_package
+from shoplens.workspace import local_path, ship_package
 
 SOURCE_NAME = "shoplens_lines"
 DEFAULT_SPLIT_BYTES = 16 * 1024 * 1024
@@ -75,7 +75,7 @@ class LineRanges(InputPartition):
 
 class LineFilesReader(DataSourceStreamReader):
     def __init__(self, options: dict):
-        self.root = options["path"]
+        self.root = local_path(options["path"])
         if not os.path.isdir(self.root):
             raise FileNotFoundError(f"{self.root} is not a folder on a path that every machine mounts")
         self.split_bytes = int(options.get("splitBytes", DEFAULT_SPLIT_BYTES))

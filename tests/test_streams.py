@@ -111,6 +111,16 @@ def test_small_files_share_a_task(scratch):
         assert sorted(row for part in parts for (row,) in reader.read(part)) == want
 
 
+def test_line_source_takes_a_folder_by_its_file_address(scratch):
+    with open(f"{scratch}/one.txt", "w", encoding="utf-8") as fh:
+        fh.write("alpha\nbeta\n")
+    plain = LineFilesReader({"path": scratch})
+    for address in (f"file:{scratch}", f"file://{scratch}"):
+        reader = LineFilesReader({"path": address})
+        assert reader.latestOffset() == plain.latestOffset()
+        assert [row for part in reader.partitions({}, reader.latestOffset()) for row in reader.read(part)] == [("alpha",), ("beta",)]
+
+
 def test_contact_ingest_restart_gives_each_record_once(spark, scratch):
     # Made-up contact records split over two arrivals of the log.
     rows = [("contacts", 0, o, bytearray(b"n"), bytearray(f"n{o}\tc#{o}\t0".encode()), T0) for o in range(8)]
