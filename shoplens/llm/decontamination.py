op1_benchmark_leaks: drop windows that no question has before sorting

Symptom: Comparing candidate documents with questions spilled 400 MB to disk for 0.51 GB of documents.
Evidence: One stage sorted every five-word window of 6,863 candidate texts, up to 540 MB in a task, though few of these windows are in any question.
Fix: Windows are joined with the distinct windows of the questions first, so that only shared ones are sorted and compared.
Effect: at 0.6 GB of input CPU 932 -> 859 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 60 -> 50 s, peak JVM execution memory of a task 540 -> 308 MB; at 6 GB of input CPU 6760 -> 5904 s, shuffle 0.84 -> 0.84 GB, spill 3.48 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 127 -> 128 s, peak JVM execution memory of a task 1357 -> 475 MB; with hot keys, at 0.6 GB of input CPU 473 -> 449 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 473 -> 308 MB.

@@ -184,7 +184,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
     candidates = spark.read.parquet(candidates_dir)
 
     texts = keyed.join(candidates.select("doc_key").distinct(), "doc_key", "left_semi").dropDuplicates(["doc_key"])
-    placed = _placed(_tokenised(texts, "doc_key", "doc_id"), "doc_key", "doc_id").drop("reading").dropDuplicates(["doc_key", "at", "window"])
+    # Most windows of a text are in no question, so they go before the rest is sorted. No semi join: Spark would
+    # move it ahead of the short slices, where each window still carries the whole text.
+    placed = _placed(_tokenised(texts, "doc_key", "doc_id"), "doc_key", "doc_id").drop("reading")
+    placed = placed.join(item_windows.select("window").distinct(), "window").dropDuplicates(["doc_key", "at", "window"])
     found = placed.join(candidates, "doc_key")
     asked = item_windows.select("item_id", "reading", "window", F.col("at").alias("item_at"), F.col("tokens").alias("asked"))
     aligned = found.join(asked, ["item_id", "reading", "window"]).withColumn("shift", F.col("at") - F.col("item_at"))
